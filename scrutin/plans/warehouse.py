@@ -7,6 +7,7 @@ merged before any join, so joins see one row per key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -208,30 +209,38 @@ def fact_jobseekers(staged_jobseekers: DataFrame, segments: DataFrame, stored: D
 # ---------------------------------------------------------------- all tables
 
 
-def build_warehouse(spark: SparkSession, staged: StagedSources, stored: StoredWarehouse | None = None) -> Warehouse:
+def build_warehouse(
+    spark: SparkSession,
+    staged: StagedSources,
+    stored: StoredWarehouse | None = None,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+) -> Warehouse:
     """Apply one staged batch to the stored warehouse; skipped sources leave their tables as stored.
 
     Without a stored version the batch is a first load into an empty warehouse.
+    ``keep`` materializes each new dimension before the facts look ids up in it,
+    so a dimension is computed once however many facts read it.
     """
     stored = stored or StoredWarehouse()
+    keep = keep or (lambda df: df)
     empty = Warehouse.empty(spark)
-    elections = dim_election(staged.turnout, stored.dim_election)
-    stations = dim_station(staged.turnout, stored.dim_station)
+    elections = keep(dim_election(staged.turnout, stored.dim_election))
+    stations = keep(dim_station(staged.turnout, stored.dim_station))
     turnout = fact_turnout(staged.turnout, elections, stations, stored.fact_turnout)
     if staged.candidates is not None:
-        candidates = dim_candidate(staged.candidates, stored.dim_candidate)
+        candidates = keep(dim_candidate(staged.candidates, stored.dim_candidate))
         votes = fact_votes(staged.candidates, elections, stations, candidates, stored.fact_votes)
     else:
         candidates = stored.dim_candidate or empty.dim_candidate
         votes = stored.fact_votes or empty.fact_votes
     if staged.crime is not None:
-        indicators = dim_crime_indicator(staged.crime, stored.dim_crime_indicator)
+        indicators = keep(dim_crime_indicator(staged.crime, stored.dim_crime_indicator))
         crime = fact_crime(staged.crime, indicators, stored.fact_crime)
     else:
         indicators = stored.dim_crime_indicator or empty.dim_crime_indicator
         crime = stored.fact_crime or empty.fact_crime
     if staged.jobseekers is not None:
-        segments = dim_jobseeker_segment(staged.jobseekers, stored.dim_jobseeker_segment)
+        segments = keep(dim_jobseeker_segment(staged.jobseekers, stored.dim_jobseeker_segment))
         jobseekers = fact_jobseekers(staged.jobseekers, segments, stored.fact_jobseekers)
     else:
         segments = stored.dim_jobseeker_segment or empty.dim_jobseeker_segment

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
 # partition counts at runtime and splits skewed join partitions.
@@ -23,9 +23,11 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "scrutin") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "scrutin", driver_memory: str = "12g"
+) -> SparkSession:
     """Create or reuse a session with the recommended settings (for local runs and tests)."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.master(master).appName(app_name).config("spark.driver.memory", driver_memory)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.ui.enabled", "false")
     for key, value in RECOMMENDED_CONF.items():
@@ -59,3 +61,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage with a reliable checkpoint.
+
+    The checkpoint lives in the shared checkpoint folder, so a lost executor
+    never forces a recomputation of the steps before it, and later plans that
+    reuse the frame stay small.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
