@@ -19,6 +19,12 @@ EDGE_SPACE = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 EDGE_SPACE_PATTERN = f"^{EDGE_SPACE}+|{EDGE_SPACE}+$"
+# The same characters as a plain string, for btrim.
+EDGE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Fields of the candidate natural key, in key order.
 CANDIDATE_KEY_FIELDS = ("nom", "prenom", "sexe", "nuance", "liste", "nom_tete_liste", "binome")
@@ -53,7 +59,7 @@ def pad_literal(value: str, width: int) -> str:
 
 def strip_edges(c: str | Column) -> Column:
     """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(_col(c), EDGE_SPACE_PATTERN, "")
+    return F.btrim(_col(c), F.lit(EDGE_SPACE_CHARS))
 
 
 def normalize_text(c: str | Column) -> Column:

@@ -532,3 +532,22 @@ def stream_load_jobseekers(spark: SparkSession, source_dir: str, department="69"
         spark, source_dir, turnout, f"{folder}/staging", f"{folder}/checkpoint", scope,
         file_pattern="inscrits_chomage*.parquet",
     )
+
+
+# ---------------------------------------------------------------- exploration extract
+
+
+def quick_import(spark: SparkSession, source_dir: str, department="69") -> DataFrame:
+    """Write the loose exploration extract of the four sources; rows per written table.
+
+    Source headers, all sexes and ages are kept; only turnout is filtered by
+    department, the other sources follow its stations and communes.
+    """
+    from scrutin.plans.load import TABLE_COUNT_SCHEMA
+    from scrutin.session import new_run_folder
+    from scrutin.sources.store import write_counted
+
+    folder = new_run_folder(spark, "quick-import")
+    tables = S.quick_import(spark, RawSources.in_folder(source_dir), department)
+    counts = [(name, write_counted(df, f"{folder}/{name}", name)) for name, df in tables.items()]
+    return spark.createDataFrame(counts, TABLE_COUNT_SCHEMA)

@@ -100,13 +100,13 @@ def turnout_by_department(general: DataFrame) -> DataFrame:
 
 def votes_by_label(candidates: DataFrame) -> DataFrame:
     """Votes per election and label over merged candidate rows, with the share of the election's votes."""
-    keyed = candidates.select(
-        *CONTEST, candidate_key(candidates.columns).alias("candidate_nk"), "voix", "nuance"
-    ).where(F.col("candidate_nk") != "")
+    keyed = candidates.select(*CONTEST, candidate_key(candidates.columns).alias("candidate_nk"), "voix", "nuance")
+    # The empty-key test runs on merged rows: it is a test on the group key, and
+    # a filter below the projection would evaluate the key expression twice.
     merged = keyed.groupBy(*CONTEST, "candidate_nk").agg(
         F.sum(F.coalesce(F.col("voix").cast("bigint"), F.lit(0).cast("bigint"))).alias("voix"),
         F.max("nuance").alias("nuance"),
-    )
+    ).where(F.col("candidate_nk") != "")
     labels = merged.groupBy("id_election", "nuance").agg(F.sum("voix").cast("bigint").alias("votes"))
     total = F.sum("votes").over(Window.partitionBy("id_election"))
     return labels.withColumn("share", safe_ratio(F.col("votes") * F.lit(100.0), total))
