@@ -276,10 +276,16 @@ def malformed_periods(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def jobseeker_count_quarantine(spark: SparkSession, source_dir: str, department="69", pattern="^Lyon") -> DataFrame:
-    """Staged job-seeker rows whose count text is not a number."""
+    """Staged job-seeker rows whose count text is not a number, written apart from staging."""
+    from scrutin.session import new_run_folder
+    from scrutin.sources.store import overwrite_table
+
     scope = Scope(department, pattern)
     turnout = S.stage_turnout(_raw(spark, source_dir, "general_results"), scope)
-    return S.jobseeker_count_quarantine(_raw(spark, source_dir, "inscrits_chomage"), turnout, scope)
+    quarantine = S.jobseeker_count_quarantine(_raw(spark, source_dir, "inscrits_chomage"), turnout, scope)
+    path = f"{new_run_folder(spark, 'quarantine')}/demandeurs_emploi"
+    overwrite_table(quarantine, path)
+    return spark.read.schema(quarantine.schema).parquet(path)
 
 
 def contests_without_turnout(spark: SparkSession, source_dir: str, department="69", pattern="^Lyon") -> DataFrame:

@@ -45,7 +45,7 @@ def fit_random_forest(train: DataFrame, features: Sequence[str], trees: int = FO
 
 
 def fit_gradient_boosting(
-    train: DataFrame, features: Sequence[str], stages: int = BOOSTING_STAGES, seed: int = SEED, parallelism: int = 4
+    train: DataFrame, features: Sequence[str], stages: int = BOOSTING_STAGES, seed: int = SEED, parallelism: int = 8
 ) -> Model:
     """One boosted ensemble of depth-3 trees per class, the class with the largest margin wins.
 
