@@ -33,22 +33,20 @@ def _staged(spark, source_dir, department, pattern, elections=None, only=None) -
     return S.stage_all(spark, RawSources.in_folder(source_dir, only=only), _scope(department, pattern, elections))
 
 
+# Independent small steps (staged sources, dimensions) submitted at the same time.
+WORKERS = 4
+
+
 def _kept_staging(spark, source_dir, department, pattern, only=None) -> S.StagedSources:
     """Staged tables computed once each; the warehouse reads every one several times."""
-    staged = _staged(spark, source_dir, department, pattern, only=only)
-    keep = {name: materialize(df) for name, df in staged.tables().items()}
-    return S.StagedSources(
-        turnout=keep["general_results"],
-        candidates=keep.get("candidats_results"),
-        crime=keep.get("delinquance"),
-        jobseekers=keep.get("demandeurs_emploi"),
-    )
+    sources = RawSources.in_folder(source_dir, only=only)
+    return S.stage_all(spark, sources, _scope(department, pattern, None), keep=materialize, workers=WORKERS)
 
 
 def first_load(spark: SparkSession, source_dir: str, department="69", pattern="^Lyon", only=None) -> W.Warehouse:
     """The warehouse a first load of the folder produces (staging and dimensions materialized)."""
     staged = _kept_staging(spark, source_dir, department, pattern, only=only)
-    return W.build_warehouse(spark, staged, keep=materialize)
+    return W.build_warehouse(spark, staged, keep=materialize, workers=WORKERS)
 
 
 # ---------------------------------------------------------------- staging
@@ -228,8 +226,11 @@ def materialize_marts(spark: SparkSession, source_dir: str, department="69", pat
 def check_constraints(spark: SparkSession, source_dir: str, department="69", pattern="^Lyon") -> DataFrame:
     """Key-rule violations of the warehouse a load would publish (0 per rule when clean)."""
     from scrutin.operators.quality import check_constraints as rules
+    from scrutin.session import run_concurrently
 
-    return rules(first_load(spark, source_dir, department, pattern).tables())
+    tables = first_load(spark, source_dir, department, pattern).tables()
+    kept = run_concurrently({name: (lambda df=df: materialize(df)) for name, df in tables.items()}, WORKERS)
+    return rules(kept)
 
 
 # ---------------------------------------------------------------- diagnostics and country reports

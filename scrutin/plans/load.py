@@ -67,7 +67,7 @@ def load_warehouse(
             jobseeker_count_quarantine(raw["jobseekers"], staged.turnout, scope),
             store.quarantine_path("demandeurs_emploi"),
         )
-    warehouse = build_warehouse(spark, staged, store.stored(), keep=materialize)
+    warehouse = build_warehouse(spark, staged, store.stored(), keep=materialize, workers=4)
     snapshot, table_rows = store.publish(warehouse.tables())
     return LoadResult(snapshot, staged_rows, table_rows)
 

@@ -9,7 +9,7 @@ whole country.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,7 @@ from scrutin.schemas import (
     STAGED_JOBSEEKER_COLUMNS,
     TURNOUT_SCHEMA,
 )
+from scrutin.session import run_concurrently
 from scrutin.sources.readers import RawSources, read_raw
 
 DEFAULT_DEPARTMENT = "69"
@@ -177,16 +178,30 @@ def read_sources(spark: SparkSession, sources: RawSources) -> dict[str, DataFram
     }
 
 
-def stage_all(spark: SparkSession, sources: RawSources, scope: Scope = Scope()) -> StagedSources:
-    """Stage every given source on one scope (lazy)."""
+def stage_all(
+    spark: SparkSession,
+    sources: RawSources,
+    scope: Scope = Scope(),
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+    workers: int = 1,
+) -> StagedSources:
+    """Stage every given source on one scope.
+
+    Without ``keep`` the result is lazy. With it, staged turnout is kept first
+    and the other sources, which are scoped by it, are kept concurrently.
+    """
     raw = read_sources(spark, sources)
-    turnout = stage_turnout(raw["turnout"], scope)
-    return StagedSources(
-        turnout=turnout,
-        candidates=stage_candidates(raw["candidates"], turnout, scope) if raw["candidates"] is not None else None,
-        crime=stage_crime(raw["crime"], turnout) if raw["crime"] is not None else None,
-        jobseekers=stage_jobseekers(raw["jobseekers"], turnout, scope) if raw["jobseekers"] is not None else None,
-    )
+    keep = keep or (lambda df: df)
+    turnout = keep(stage_turnout(raw["turnout"], scope))
+    tasks = {}
+    if raw["candidates"] is not None:
+        tasks["candidates"] = lambda: keep(stage_candidates(raw["candidates"], turnout, scope))
+    if raw["crime"] is not None:
+        tasks["crime"] = lambda: keep(stage_crime(raw["crime"], turnout))
+    if raw["jobseekers"] is not None:
+        tasks["jobseekers"] = lambda: keep(stage_jobseekers(raw["jobseekers"], turnout, scope))
+    done = run_concurrently(tasks, workers)
+    return StagedSources(turnout=turnout, **done)
 
 
 def load_counts(staged: StagedSources) -> DataFrame:

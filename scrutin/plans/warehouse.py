@@ -17,6 +17,7 @@ from scrutin.functions.text import parse_election_id
 from scrutin.operators.merge import insert_missing_members, update_members, upsert
 from scrutin.operators.relational import filter_nonempty_key, lookup_keys, merge_by_max, merge_votes, one_row_per_key
 from scrutin.plans.staging import StagedSources
+from scrutin.session import run_concurrently
 from scrutin.schemas import (
     CANDIDATE_ATTRIBUTES,
     CRIME_ATTRIBUTES,
@@ -214,33 +215,47 @@ def build_warehouse(
     staged: StagedSources,
     stored: StoredWarehouse | None = None,
     keep: Callable[[DataFrame], DataFrame] | None = None,
+    workers: int = 1,
 ) -> Warehouse:
     """Apply one staged batch to the stored warehouse; skipped sources leave their tables as stored.
 
     Without a stored version the batch is a first load into an empty warehouse.
     ``keep`` materializes each new dimension before the facts look ids up in it,
-    so a dimension is computed once however many facts read it.
+    so a dimension is computed once however many facts read it; the
+    dimensions are independent and are built ``workers`` at a time.
     """
     stored = stored or StoredWarehouse()
     keep = keep or (lambda df: df)
     empty = Warehouse.empty(spark)
-    elections = keep(dim_election(staged.turnout, stored.dim_election))
-    stations = keep(dim_station(staged.turnout, stored.dim_station))
+    tasks = {
+        "dim_election": lambda: keep(dim_election(staged.turnout, stored.dim_election)),
+        "dim_station": lambda: keep(dim_station(staged.turnout, stored.dim_station)),
+    }
+    if staged.candidates is not None:
+        tasks["dim_candidate"] = lambda: keep(dim_candidate(staged.candidates, stored.dim_candidate))
+    if staged.crime is not None:
+        tasks["dim_crime_indicator"] = lambda: keep(dim_crime_indicator(staged.crime, stored.dim_crime_indicator))
+    if staged.jobseekers is not None:
+        tasks["dim_jobseeker_segment"] = lambda: keep(
+            dim_jobseeker_segment(staged.jobseekers, stored.dim_jobseeker_segment)
+        )
+    dims = run_concurrently(tasks, workers)
+    elections, stations = dims["dim_election"], dims["dim_station"]
     turnout = fact_turnout(staged.turnout, elections, stations, stored.fact_turnout)
     if staged.candidates is not None:
-        candidates = keep(dim_candidate(staged.candidates, stored.dim_candidate))
+        candidates = dims["dim_candidate"]
         votes = fact_votes(staged.candidates, elections, stations, candidates, stored.fact_votes)
     else:
         candidates = stored.dim_candidate or empty.dim_candidate
         votes = stored.fact_votes or empty.fact_votes
     if staged.crime is not None:
-        indicators = keep(dim_crime_indicator(staged.crime, stored.dim_crime_indicator))
+        indicators = dims["dim_crime_indicator"]
         crime = fact_crime(staged.crime, indicators, stored.fact_crime)
     else:
         indicators = stored.dim_crime_indicator or empty.dim_crime_indicator
         crime = stored.fact_crime or empty.fact_crime
     if staged.jobseekers is not None:
-        segments = keep(dim_jobseeker_segment(staged.jobseekers, stored.dim_jobseeker_segment))
+        segments = dims["dim_jobseeker_segment"]
         jobseekers = fact_jobseekers(staged.jobseekers, segments, stored.fact_jobseekers)
     else:
         segments = stored.dim_jobseeker_segment or empty.dim_jobseeker_segment

@@ -72,3 +72,18 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_concurrently(tasks: dict, workers: int = 4) -> dict:
+    """Run independent driver-side steps (each submitting its own Spark jobs) at the same time.
+
+    Spark schedules jobs from several threads together, so small independent
+    jobs share the executors instead of waiting for each other.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if workers <= 1 or len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
