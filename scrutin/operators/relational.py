@@ -145,11 +145,14 @@ def distinct_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def one_row_per_key(df: DataFrame, key: str | Sequence[str], attributes: Sequence[str]) -> DataFrame:
     """One whole row per key: the one whose attribute tuple is smallest (NULL first).
 
-    ``min`` over a struct is an ordinary aggregate, so it combines map-side and
-    a key with many rows never needs a sort of its own.
+    Distinct (key, attributes) tuples are formed first by a hash aggregate that
+    combines map-side, so repeated spellings never cross the shuffle; the
+    ``min`` over a struct, a sort-based aggregate, then sees one row per
+    spelling. A key with many rows is reduced before any shuffle.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    picked = df.groupBy(*keys).agg(F.min(F.struct(*[F.col(a) for a in attributes])).alias("_row"))
+    spellings = df.select(*keys, *attributes).distinct()
+    picked = spellings.groupBy(*keys).agg(F.min(F.struct(*[F.col(a) for a in attributes])).alias("_row"))
     return picked.select(*keys, *[F.col(f"_row.{a}").alias(a) for a in attributes])
 
 
