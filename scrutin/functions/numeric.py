@@ -25,6 +25,25 @@ def minmax_scaled(value: str | Column, low: str | Column, high: str | Column) ->
     return (_col(value) - _col(low)) / (_col(high) - _col(low) + F.lit(MINMAX_EPSILON))
 
 
+def minmax_scale(df, columns, over=None, suffix: str = "_scaled"):
+    """Add ``(x - min) / (max - min + 1e-9)`` per column.
+
+    Without ``over`` the extremes of the whole frame are read once (two numbers
+    per column) and applied as literals; with ``over`` each group is scaled by
+    its own extremes, joined back on the grouping columns.
+    """
+    keys = list(over or [])
+    aggs = [F.min(c).alias(f"_lo_{c}") for c in columns] + [F.max(c).alias(f"_hi_{c}") for c in columns]
+    if not keys:
+        row = df.agg(*aggs).first()
+        return df.withColumns(
+            {f"{c}{suffix}": minmax_scaled(c, F.lit(row[f"_lo_{c}"]), F.lit(row[f"_hi_{c}"])) for c in columns}
+        )
+    joined = df.join(df.groupBy(*keys).agg(*aggs), keys, "inner")
+    out = joined.withColumns({f"{c}{suffix}": minmax_scaled(c, f"_lo_{c}", f"_hi_{c}") for c in columns})
+    return out.drop(*[f"_lo_{c}" for c in columns], *[f"_hi_{c}" for c in columns])
+
+
 def round_half_even(c: str | Column, places: int) -> Column:
     """Round to ``places`` decimals with ties to even (``F.round`` rounds ties up)."""
     return F.bround(_col(c), places)

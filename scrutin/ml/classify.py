@@ -233,3 +233,30 @@ def feature_importances(spark: SparkSession, forest: Model, features: Sequence[s
     values = forest.featureImportances.toArray().tolist()
     pairs = sorted(zip(features, values), key=lambda p: (-p[1], p[0]))[:top]
     return spark.createDataFrame([(i + 1, f, float(v)) for i, (f, v) in enumerate(pairs)], IMPORTANCE_SCHEMA)
+
+
+class TrainingResult:
+    """What one training run produces: fold scores, their summary, hold-out reports and the forest."""
+
+    def __init__(self, scores, summary, predictions, report, importances, forest):
+        self.scores, self.summary, self.predictions = scores, summary, predictions
+        self.report, self.importances, self.forest = report, importances, forest
+
+
+def train_models(
+    spark: SparkSession, prepared: DataFrame, folds: DataFrame, split: DataFrame, features: Sequence[str], classes: DataFrame
+) -> TrainingResult:
+    """Cross-validate the three models, then fit the forest on the hold-out training rows.
+
+    The forest is returned whatever the fold scores say, with its hold-out
+    predictions, classification report and importances.
+    """
+    scores = cross_validate(spark, prepared, folds, features, classes).cache()
+    summary = compare_models(scores, classes.count())
+    marked = prepared.join(split.select(*KEY, "is_test"), KEY, "inner")
+    forest = fit_random_forest(marked.where(~F.col("is_test")), features)
+    predictions = predict(forest, marked.where(F.col("is_test")), features, classes).cache()
+    return TrainingResult(
+        scores, summary, predictions, classification_report(predictions),
+        feature_importances(spark, forest, features), forest,
+    )

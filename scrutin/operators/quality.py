@@ -88,6 +88,23 @@ PROFILE_SCHEMA = StructType(
 )
 
 
+def profile_dataset(spark: SparkSession, name: str, path: str, sample_columns: Sequence[str] | None = None, n: int = 5):
+    """Profile of one dataset and a preview of its first rows.
+
+    Returns the profile rows (as ``profile_sources``) and up to ``n`` rows of
+    the sample columns (all columns when none are named); a missing or
+    unreadable dataset gives its position-0 profile row and no preview.
+    """
+    profile = profile_sources(spark, {name: path})
+    try:
+        df = spark.read.parquet(path)
+        cols = [c for c in (sample_columns or df.columns) if c in df.columns]
+        sample = df.select(*cols).limit(n)
+    except Exception:
+        sample = None
+    return profile, sample
+
+
 def profile_sources(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Row count and ordered column names and types of each source.
 

@@ -107,6 +107,13 @@ def dense_ids(
     return positioned.withColumn(id_column, (start_col + F.col("_pos") + 1).cast("bigint")).drop("_pos")
 
 
+def assign_keys(
+    members: DataFrame, natural_key: Sequence[str], id_column: str, stored_max: int = 0
+) -> DataFrame:
+    """Surrogate ids for new dimension members: the stored maximum plus the rank in key order."""
+    return dense_ids(members, natural_key, id_column, start=stored_max)
+
+
 def average_rank(values: DataFrame, partition: Sequence[str], value: str, count: str, output: str = "rank") -> DataFrame:
     """Average rank of each distinct value given its row count: rows below + (count + 1) / 2.
 

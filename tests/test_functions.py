@@ -86,3 +86,28 @@ def test_display_label(spark):
     df = spark.createDataFrame([("taux_participation",), ("other",)], "c string")
     got = [r[0] for r in df.select(display_label("c", {"taux_participation": "Participation (%)"})).collect()]
     assert got == ["Participation (%)", "other"]
+
+
+def test_minmax_scale_frame(spark):
+    from scrutin.functions.numeric import minmax_scale
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 2.0), ("b", 2.0)], "g string, x double")
+    whole = {(r.g, r.x): r.x_scaled for r in minmax_scale(df, ["x"]).collect()}
+    assert whole[("a", 1.0)] == 0.0 and whole[("a", 3.0)] == pytest.approx(1.0, abs=1e-8)
+    grouped = {(r.g, r.x): r.x_scaled for r in minmax_scale(df, ["x"], over=["g"]).collect()}
+    assert grouped[("b", 2.0)] == 0.0
+
+
+def test_assign_keys_after_stored_max(spark):
+    from scrutin.operators.ranking import assign_keys
+
+    df = spark.createDataFrame([("b",), ("a",)], "k string")
+    assert {r.k: r.id for r in assign_keys(df, ["k"], "id", stored_max=7).collect()} == {"a": 8, "b": 9}
+
+
+def test_profile_dataset_reports_missing(spark, tmp_path):
+    from scrutin.operators.quality import profile_dataset
+
+    profile, sample = profile_dataset(spark, "absent", str(tmp_path / "nothing.parquet"))
+    assert [tuple(r) for r in profile.collect()] == [("absent", 0, None, None, None)]
+    assert sample is None
