@@ -285,8 +285,7 @@ def jobseeker_count_quarantine(spark: SparkSession, source_dir: str, department=
     turnout = S.stage_turnout(_raw(spark, source_dir, "general_results"), scope)
     quarantine = S.jobseeker_count_quarantine(_raw(spark, source_dir, "inscrits_chomage"), turnout, scope)
     path = f"{new_run_folder(spark, 'quarantine')}/demandeurs_emploi"
-    overwrite_table(quarantine, path)
-    return spark.read.schema(quarantine.schema).parquet(path)
+    return overwrite_table(quarantine, path).select(*quarantine.columns)
 
 
 def contests_without_turnout(spark: SparkSession, source_dir: str, department="69", pattern="^Lyon") -> DataFrame:

@@ -19,7 +19,7 @@ from scrutin.plans.warehouse import Warehouse, build_warehouse
 from scrutin.schemas import WAREHOUSE_TABLES
 from scrutin.session import materialize
 from scrutin.sources.readers import RawSources
-from scrutin.sources.store import WarehouseStore, overwrite_table, write_counted
+from scrutin.sources.store import VersionedTable, WarehouseStore
 
 TABLE_COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 MART_COUNT_SCHEMA = StructType([StructField("mart_name", StringType()), StructField("row_count", LongType())])
@@ -34,7 +34,7 @@ class LoadResult:
 
 
 def write_staging(spark: SparkSession, store: WarehouseStore, staged: StagedSources) -> tuple[StagedSources, dict[str, int]]:
-    """Replace the staging tables and return them read back, with the rows written.
+    """Replace the staging tables with a new version and return them read back, with the rows written.
 
     Reading the written tables back cuts the lineage: the warehouse build reuses
     each staged table several times without recomputing the scoping joins.
@@ -42,9 +42,9 @@ def write_staging(spark: SparkSession, store: WarehouseStore, staged: StagedSour
     counts = {}
     back = {}
     for name, df in staged.tables().items():
-        path = store.staging_path(name)
-        counts[name] = write_counted(df, path, f"staged_{name}")
-        back[name] = spark.read.parquet(path)
+        table = store.staging(name)
+        counts[name] = table.write(df, f"staged_{name}")
+        back[name] = table.read()
     return (
         StagedSources(
             turnout=back["general_results"],
@@ -63,9 +63,8 @@ def load_warehouse(
     staged, staged_rows = write_staging(spark, store, stage_all(spark, sources, scope))
     if sources.jobseekers:
         raw = read_sources(spark, sources)
-        overwrite_table(
-            jobseeker_count_quarantine(raw["jobseekers"], staged.turnout, scope),
-            store.quarantine_path("demandeurs_emploi"),
+        store.quarantine("demandeurs_emploi").write(
+            jobseeker_count_quarantine(raw["jobseekers"], staged.turnout, scope), "quarantine"
         )
     warehouse = build_warehouse(spark, staged, store.stored(), keep=materialize, workers=4)
     snapshot, table_rows = store.publish(warehouse.tables())
@@ -84,14 +83,17 @@ MART_ORDER = (
 def materialize_marts(spark: SparkSession, warehouse: Warehouse, out_root: str) -> dict[str, int]:
     """Recompute and store the seven marts, each after the marts it reads, each replaced whole.
 
-    Later marts read the stored earlier ones, so every mart is computed once.
+    Each mart is a versioned table: a new version becomes current once fully
+    written. Later marts read the stored earlier ones, so every mart is
+    computed once.
     """
     root = out_root.rstrip("/")
     counts: dict[str, int] = {}
 
     def store(name: str, df: DataFrame) -> DataFrame:
-        counts[name] = write_counted(df, f"{root}/{name}", name)
-        return spark.read.parquet(f"{root}/{name}")
+        table = VersionedTable(spark, f"{root}/{name}")
+        counts[name] = table.write(df, name)
+        return table.read()
 
     turnout = store("mart_turnout", M.mart_turnout(warehouse))
     winner = store("mart_winner", M.mart_winner(warehouse))

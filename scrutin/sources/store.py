@@ -1,15 +1,17 @@
-"""Storage of the warehouse as published snapshots.
+"""Storage of the warehouse as published snapshots, and of versioned tables.
 
 A load writes its nine tables to a new snapshot folder, checks the key rules
-on what it wrote, and only then appends the snapshot id to the publication
-log. Readers take the latest logged snapshot, so a load that fails anywhere
-publishes nothing and the previous warehouse stays current. The store assumes
-one writer at a time.
+on what it wrote, and only then appends the snapshot to the publication log.
+Readers take the latest logged snapshot, so a load that fails anywhere
+publishes nothing and the previous warehouse stays current. Staging, the
+quarantine and the marts are versioned tables kept the same way. Nothing is
+deleted or overwritten; the store assumes one writer at a time.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,11 +22,9 @@ from scrutin.operators.quality import assert_clean, check_constraints
 from scrutin.plans.warehouse import StoredWarehouse, Warehouse
 from scrutin.schemas import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 
-LOG_SCHEMA = StructType([StructField("snapshot", LongType()), StructField("published_at", StringType())])
-
-
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
+LOG_SCHEMA = StructType(
+    [StructField("snapshot", LongType()), StructField("folder", StringType()), StructField("published_at", StringType())]
+)
 
 
 def append_table(df: DataFrame, path: str, schema: StructType) -> None:
@@ -45,18 +45,65 @@ def append_table(df: DataFrame, path: str, schema: StructType) -> None:
     typed.write.mode("append").parquet(path)
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace a stored table whole."""
-    df.write.mode("overwrite").parquet(path)
+def overwrite_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace a stored table whole: write a new version and return it as now stored."""
+    table = VersionedTable(df.sparkSession, path)
+    table.write(df)
+    return table.read()
 
 
-def write_counted(df: DataFrame, path: str, name: str, mode: str = "overwrite") -> int:
+def write_counted(df: DataFrame, path: str, name: str, mode: str = "errorifexists") -> int:
     """Write a table and return its row count, observed during the write itself."""
     obs = Observation(name)
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
     return int(obs.get["rows"])
 
 
+class VersionedTable:
+    """A table replaced whole by each write, without deleting earlier versions.
+
+    Every write goes to a new folder under ``path/versions`` and is then
+    recorded in ``path/_log``; readers take the latest recorded version. A
+    write that fails part way leaves the current version untouched.
+    """
+
+    LOG_SCHEMA = StructType([StructField("version", LongType()), StructField("folder", StringType())])
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(self.LOG_SCHEMA).parquet(f"{self.path}/_log")
+        except Exception:
+            return None
+
+    def current_folder(self) -> str | None:
+        log = self._log()
+        if log is None:
+            return None
+        row = log.orderBy(F.desc("version")).select("folder").first()
+        return None if row is None else row[0]
+
+    def write(self, df: DataFrame, name: str = "table") -> int:
+        """Write a new version and make it current; returns the rows written."""
+        log = self._log()
+        previous = None if log is None else log.agg(F.max("version")).first()[0]
+        version = (previous or 0) + 1
+        folder = f"{self.path}/versions/{version}-{uuid.uuid4().hex[:8]}"
+        rows = write_counted(df, folder, name, mode="errorifexists")
+        entry = self.spark.createDataFrame([(version, folder)], self.LOG_SCHEMA).coalesce(1)
+        entry.write.mode("append").parquet(f"{self.path}/_log")
+        return rows
+
+    def read(self) -> DataFrame:
+        folder = self.current_folder()
+        if folder is None:
+            raise FileNotFoundError(f"no version of {self.path} has been written")
+        return self.spark.read.parquet(folder)
+
+
 class WarehouseStore:
     """A warehouse kept as snapshots under one root folder."""
 
@@ -68,29 +115,37 @@ class WarehouseStore:
     def log_path(self) -> str:
         return f"{self.root}/_published"
 
-    def staging_path(self, table: str) -> str:
-        return f"{self.root}/staging/{table}"
-
-    def quarantine_path(self, table: str) -> str:
-        return f"{self.root}/quarantine/{table}"
+    def staging(self, table: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/staging/{table}")
 
-    def snapshot_path(self, snapshot: int) -> str:
-        return f"{self.root}/snapshots/{snapshot}"
+    def quarantine(self, table: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/quarantine/{table}")
 
-    def current_snapshot(self) -> int | None:
+    def _log(self) -> DataFrame | None:
         try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
         except Exception:
             return None
+
+    def current_snapshot(self) -> int | None:
+        log = self._log()
+        if log is None:
+            return None
         row = log.agg(F.max("snapshot")).first()
         return None if row is None or row[0] is None else int(row[0])
 
+    def _current_folder(self) -> str | None:
+        log = self._log()
+        if log is None:
+            return None
+        row = log.orderBy(F.desc("snapshot")).select("folder").first()
+        return None if row is None else row[0]
+
     def current(self) -> Warehouse | None:
         """The latest published warehouse, or None for an empty store."""
-        snap = self.current_snapshot()
-        if snap is None:
+        base = self._current_folder()
+        if base is None:
             return None
-        base = self.snapshot_path(snap)
         return Warehouse(
             **{t: self.spark.read.schema(WAREHOUSE_SCHEMAS[t]).parquet(f"{base}/{t}") for t in WAREHOUSE_TABLES}
         )
@@ -100,18 +155,19 @@ class WarehouseStore:
         return StoredWarehouse() if wh is None else StoredWarehouse.of(wh)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> tuple[int, dict[str, int]]:
-        """Write all nine tables to a new snapshot, check the key rules, then log it.
+        """Write all nine tables to a new snapshot folder, check the key rules, then log it.
 
         Returns the snapshot id and the rows written per table. Any failure,
-        including a broken rule, raises before the log is touched.
+        including a broken rule, raises before the log is touched; the folder of
+        a failed attempt is never reused.
         """
         previous = self.current_snapshot()
         snap = (previous or 0) + 1
-        base = self.snapshot_path(snap)
+        base = f"{self.root}/snapshots/{snap}-{uuid.uuid4().hex[:8]}"
         counts = {t: write_counted(tables[t], f"{base}/{t}", t, mode="errorifexists") for t in WAREHOUSE_TABLES}
         written = {t: self.spark.read.schema(WAREHOUSE_SCHEMAS[t]).parquet(f"{base}/{t}") for t in WAREHOUSE_TABLES}
         assert_clean(check_constraints(written))
         stamp = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
-        entry = self.spark.createDataFrame([(snap, stamp)], LOG_SCHEMA).coalesce(1)
+        entry = self.spark.createDataFrame([(snap, base, stamp)], LOG_SCHEMA).coalesce(1)
         entry.write.mode("append").parquet(self.log_path)
         return snap, counts
