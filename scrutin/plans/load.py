@@ -17,7 +17,7 @@ from scrutin.plans import marts as M
 from scrutin.plans.staging import Scope, StagedSources, jobseeker_count_quarantine, read_sources, stage_all
 from scrutin.plans.warehouse import Warehouse, build_warehouse
 from scrutin.schemas import WAREHOUSE_TABLES
-from scrutin.session import materialize
+from scrutin.session import materialize, run_concurrently
 from scrutin.sources.readers import RawSources
 from scrutin.sources.store import VersionedTable, WarehouseStore
 
@@ -37,14 +37,13 @@ def write_staging(spark: SparkSession, store: WarehouseStore, staged: StagedSour
     """Replace the staging tables with a new version and return them read back, with the rows written.
 
     Reading the written tables back cuts the lineage: the warehouse build reuses
-    each staged table several times without recomputing the scoping joins.
+    each staged table several times without recomputing the scoping joins. The
+    four writes run concurrently.
     """
-    counts = {}
-    back = {}
-    for name, df in staged.tables().items():
-        table = store.staging(name)
-        counts[name] = table.write(df, f"staged_{name}")
-        back[name] = table.read()
+    tables = {name: store.staging(name) for name in staged.tables()}
+    writes = {name: (lambda name=name, df=df: tables[name].write(df, f"staged_{name}")) for name, df in staged.tables().items()}
+    counts = run_concurrently(writes, 4)
+    back = {name: table.read() for name, table in tables.items()}
     return (
         StagedSources(
             turnout=back["general_results"],

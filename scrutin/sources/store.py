@@ -21,6 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from scrutin.operators.quality import assert_clean, check_constraints
 from scrutin.plans.warehouse import StoredWarehouse, Warehouse
 from scrutin.schemas import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
+from scrutin.session import run_concurrently
 
 LOG_SCHEMA = StructType(
     [StructField("snapshot", LongType()), StructField("folder", StringType()), StructField("published_at", StringType())]
@@ -72,6 +73,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._written: str | None = None
 
     def _log(self) -> DataFrame | None:
         try:
@@ -80,6 +82,8 @@ class VersionedTable:
             return None
 
     def current_folder(self) -> str | None:
+        if self._written is not None:
+            return self._written
         log = self._log()
         if log is None:
             return None
@@ -87,14 +91,17 @@ class VersionedTable:
         return None if row is None else row[0]
 
     def write(self, df: DataFrame, name: str = "table") -> int:
-        """Write a new version and make it current; returns the rows written."""
-        log = self._log()
-        previous = None if log is None else log.agg(F.max("version")).first()[0]
-        version = (previous or 0) + 1
+        """Write a new version and make it current; returns the rows written.
+
+        Versions are numbered by the write's start time in nanoseconds, so a
+        write needs no read of the log (one writer at a time).
+        """
+        version = time.time_ns()
         folder = f"{self.path}/versions/{version}-{uuid.uuid4().hex[:8]}"
         rows = write_counted(df, folder, name, mode="errorifexists")
         entry = self.spark.createDataFrame([(version, folder)], self.LOG_SCHEMA).coalesce(1)
         entry.write.mode("append").parquet(f"{self.path}/_log")
+        self._written = folder
         return rows
 
     def read(self) -> DataFrame:
@@ -154,7 +161,7 @@ class WarehouseStore:
         wh = self.current()
         return StoredWarehouse() if wh is None else StoredWarehouse.of(wh)
 
-    def publish(self, tables: Mapping[str, DataFrame]) -> tuple[int, dict[str, int]]:
+    def publish(self, tables: Mapping[str, DataFrame], workers: int = 4) -> tuple[int, dict[str, int]]:
         """Write all nine tables to a new snapshot folder, check the key rules, then log it.
 
         Returns the snapshot id and the rows written per table. Any failure,
@@ -164,7 +171,8 @@ class WarehouseStore:
         previous = self.current_snapshot()
         snap = (previous or 0) + 1
         base = f"{self.root}/snapshots/{snap}-{uuid.uuid4().hex[:8]}"
-        counts = {t: write_counted(tables[t], f"{base}/{t}", t, mode="errorifexists") for t in WAREHOUSE_TABLES}
+        writes = {t: (lambda t=t: write_counted(tables[t], f"{base}/{t}", t, mode="errorifexists")) for t in WAREHOUSE_TABLES}
+        counts = run_concurrently(writes, workers)
         written = {t: self.spark.read.schema(WAREHOUSE_SCHEMAS[t]).parquet(f"{base}/{t}") for t in WAREHOUSE_TABLES}
         assert_clean(check_constraints(written))
         stamp = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
