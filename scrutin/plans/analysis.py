@@ -98,11 +98,16 @@ def spearman_matrix(latest: DataFrame) -> DataFrame:
 
 
 def top_correlations(matrix: DataFrame, k: int = 10) -> DataFrame:
-    """The k cells of greatest |r|, sign kept, ranked from 1 (ties by behaviour, then context)."""
+    """The k cells of greatest |r|, sign kept, ranked from 1.
+
+    Magnitudes equal to 12 decimals count as ties (mirror-image columns such as
+    participation and abstention differ only by rounding noise) and are broken
+    by behaviour, then context.
+    """
     from pyspark.sql import Window
 
     defined = matrix.where(F.col("r").isNotNull())
-    order = [F.abs("r").desc(), F.col("behaviour").asc(), F.col("context").asc()]
+    order = [F.round(F.abs("r"), 12).desc(), F.col("behaviour").asc(), F.col("context").asc()]
     top = defined.orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "behaviour", "context", "r")
