@@ -15,24 +15,32 @@ VIOLATION_SCHEMA = StructType(
 )
 
 
-def _not_null_rules(table: str, df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    stacked = ", ".join(f"'not_null:{c}', `{c}`" for c in columns)
-    return counts.selectExpr(f"stack({len(columns)}, {stacked}) as (rule, violations)").select(
-        F.lit(table).alias("table_name"), "rule", F.col("violations").cast("bigint")
+def _stack_rules(table: str, counts: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
+    """Turn one row of counts into one row per rule."""
+    stacked = ", ".join(f"'{rule}', CAST(`{column}` AS BIGINT)" for rule, column in rules)
+    return counts.selectExpr(f"stack({len(rules)}, {stacked}) as (rule, violations)").select(
+        F.lit(table).alias("table_name"), "rule", F.coalesce(F.col("violations"), F.lit(0).cast("bigint")).alias("violations")
     )
 
 
-def _unique_rule(table: str, df: DataFrame, key: Sequence[str]) -> DataFrame:
-    dupes = df.groupBy(*key).count().where(F.col("count") > 1)
-    return dupes.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit("unique:" + ",".join(key)).alias("rule"), "violations"
-    )
+def _key_rules(table: str, df: DataFrame, key: Sequence[str], not_null: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Not-null and unique rules of one key from a single grouping of the table by that key.
+
+    Returns the rule rows and the grouped table (key columns and row count),
+    which the foreign-key rules reuse; each table is scanned and shuffled once
+    per key.
+    """
+    grouped = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
+    aggs = [F.sum(F.when(F.col(c).isNull(), F.col("_rows"))).alias(f"_null_{c}") for c in not_null]
+    aggs.append(F.sum(F.when(F.col("_rows") > 1, F.col("_rows"))).alias("_dupes"))
+    rules = [(f"not_null:{c}", f"_null_{c}") for c in not_null] + [("unique:" + ",".join(key), "_dupes")]
+    return _stack_rules(table, grouped.agg(*aggs), rules), grouped
 
 
-def _fk_rule(table: str, df: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    orphans = df.select(column).join(parent.select(column), column, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
+def _fk_rule(table: str, grouped: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """Rows of the table whose id is missing from the parent dimension."""
+    orphans = grouped.join(parent.select(column), column, "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("violations")).select(
         F.lit(table).alias("table_name"), F.lit(f"fk:{column}").alias("rule"), "violations"
     )
 
@@ -51,15 +59,14 @@ def check_constraints(
     parts: list[DataFrame] = []
     for table, (id_column, natural) in dimension_keys.items():
         df = tables[table]
-        parts.append(_not_null_rules(table, df, [id_column, *natural]))
-        parts.append(_unique_rule(table, df, [id_column]))
-        parts.append(_unique_rule(table, df, list(natural)))
+        by_id, _ = _key_rules(table, df, [id_column], [id_column])
+        by_natural, _ = _key_rules(table, df, list(natural), list(natural))
+        parts.append(by_id.unionByName(by_natural))
     for table, (key, parents) in fact_keys.items():
-        df = tables[table]
-        parts.append(_not_null_rules(table, df, list(key)))
-        parts.append(_unique_rule(table, df, list(key)))
+        rules, grouped = _key_rules(table, tables[table], list(key), list(key))
+        parts.append(rules)
         for column, parent in parents.items():
-            parts.append(_fk_rule(table, df, column, tables[parent]))
+            parts.append(_fk_rule(table, grouped, column, tables[parent]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
