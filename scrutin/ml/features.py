@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrutin.operators.ranking import cumulative_position, dense_ids
-from scrutin.operators.relational import drop_rare_classes
+from scrutin.operators.relational import drop_rare_classes, fill_missing, select_available
 
 KEY = ["id_election", "id_brut_miom"]
 TARGET = "winner_nuance"
@@ -55,9 +55,8 @@ def prepare_features(
     labelled = latest.where(F.col(target).isNotNull())
     kept = drop_rare_classes(labelled, target, min_class_size)
     present = [f for f in features if f in latest.columns]
-    filled = kept.select(
-        *KEY, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in present], target
-    )
+    chosen = select_available(kept, [*KEY, *features, target])
+    filled = fill_missing(chosen.withColumns({f: F.col(f).cast("double") for f in present}), present, 0.0)
     labels = encode_labels(kept, target)
     return filled.join(labels, target, "inner").select(
         *KEY, *present, target, F.col("label").cast("double").alias("label")

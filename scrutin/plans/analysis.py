@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrutin.operators.ranking import average_rank
-from scrutin.operators.relational import complete_cases, top_distinct
+from scrutin.operators.relational import complete_cases, top_distinct, top_k, value_counts
 
 KEY = ["id_election", "id_brut_miom"]
 
@@ -104,12 +104,8 @@ def top_correlations(matrix: DataFrame, k: int = 10) -> DataFrame:
     participation and abstention differ only by rounding noise) and are broken
     by behaviour, then context.
     """
-    from pyspark.sql import Window
-
     defined = matrix.where(F.col("r").isNotNull())
-    order = [F.round(F.abs("r"), 12).desc(), F.col("behaviour").asc(), F.col("context").asc()]
-    top = defined.orderBy(*order).limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    ranked = top_k(defined, F.round(F.abs("r"), 12), k, ["behaviour", "context"])
     return ranked.select("rank", "behaviour", "context", "r")
 
 
@@ -159,6 +155,6 @@ def label_profiles(latest: DataFrame) -> DataFrame:
 def class_counts(latest: DataFrame, min_class_size: int = 5) -> DataFrame:
     """Rows per winning label, and whether the class is frequent enough to keep."""
     labelled = latest.where(F.col("winner_nuance").isNotNull())
-    counts = labelled.groupBy("winner_nuance").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    return counts.withColumn("kept", F.col("rows") >= min_class_size)
+    counts = value_counts(labelled, "winner_nuance", "rows")
+    return counts.withColumn("rows", F.col("rows").cast("bigint")).withColumn("kept", F.col("rows") >= min_class_size)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrutin.functions.numeric import margin
-from scrutin.operators.relational import lag_join, left_enrich, pivot_max, role_join
+from scrutin.operators.relational import lag_join, left_enrich, pivot_max, role_join, star_join
 from scrutin.plans.warehouse import Warehouse
 
 MART_TURNOUT_COLUMNS = [
@@ -55,7 +55,7 @@ WINNER_COLUMNS = [
 
 def mart_turnout(wh: Warehouse) -> DataFrame:
     """Turnout per election and station with election and station attributes; rates copied."""
-    joined = wh.fact_turnout.join(wh.dim_election, "election_id", "inner").join(wh.dim_station, "bureau_id", "inner")
+    joined = star_join(wh.fact_turnout, [(wh.dim_election, "election_id"), (wh.dim_station, "bureau_id")])
     renamed = joined.withColumnsRenamed(
         {
             "ratio_votants_inscrits": "taux_participation",

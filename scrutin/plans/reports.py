@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scrutin.functions.numeric import safe_ratio
 from scrutin.functions.text import candidate_key, is_valid_period, pad_code
-from scrutin.operators.relational import list_distinct, merge_by_max, nonempty
+from scrutin.operators.relational import list_distinct, nonempty
 from scrutin.schemas import TURNOUT_COUNTS
 
 CONTEST = ["id_election", "id_brut_miom"]
@@ -134,6 +134,3 @@ def closest_contests(winner: DataFrame, n: int = 100) -> DataFrame:
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "id_election", "id_brut_miom", "winner_nuance", "runnerup_nuance", "margin_voix")
 
-
-def merged_turnout_country(general: DataFrame) -> DataFrame:
-    return merge_by_max(general, CONTEST, list(TURNOUT_COUNTS))

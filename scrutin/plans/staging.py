@@ -237,6 +237,3 @@ def quick_import(spark: SparkSession, sources: RawSources, department: str | Non
         out["stg_demandeurs_emploi"] = semi_join_scope(js, communes, "code_commune")
     return out
 
-
-def elections_list(values: Sequence[str] | None) -> tuple[str, ...] | None:
-    return tuple(values) if values else None

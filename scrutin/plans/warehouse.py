@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from scrutin.functions.text import parse_election_id
 from scrutin.operators.merge import insert_missing_members, update_members, upsert
-from scrutin.operators.relational import filter_nonempty_key, lookup_keys, merge_by_max, merge_votes, one_row_per_key
+from scrutin.operators.relational import (
+    distinct_keys,
+    filter_nonempty_key,
+    lookup_keys,
+    merge_by_max,
+    merge_votes,
+    one_row_per_key,
+)
 from scrutin.plans.staging import StagedSources
 from scrutin.session import run_concurrently
 from scrutin.schemas import (
@@ -79,7 +86,7 @@ def _typed(df: DataFrame, table: str) -> DataFrame:
 
 def election_members(staged_turnout: DataFrame) -> DataFrame:
     """Distinct elections with year, type and round parsed from the id."""
-    ids = staged_turnout.select("id_election").distinct()
+    ids = distinct_keys(staged_turnout, ["id_election"])
     year, kind, round_ = parse_election_id("id_election")
     return ids.select("id_election", year.alias("annee"), kind.alias("election_type"), round_.alias("tour"))
 
@@ -194,7 +201,7 @@ SEGMENT_KEY = ["categorie", "sexe", "tranche_age"]
 
 
 def dim_jobseeker_segment(staged_jobseekers: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    members = staged_jobseekers.select(*SEGMENT_KEY).distinct()
+    members = distinct_keys(staged_jobseekers, SEGMENT_KEY)
     return _typed(insert_missing_members(stored, members, SEGMENT_KEY, "segment_id"), "dim_jobseeker_segment")
 
 

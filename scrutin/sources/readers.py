@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 
 from scrutin.functions.text import pad_literal
 from scrutin.operators.relational import rename_columns
-from scrutin.schemas import RAW_SCHEMAS
 
 # Text that CSV readers conventionally treat as missing; Spark's reader keeps
 # most of these as text, so they are nulled after the read.
@@ -130,6 +129,3 @@ class RawSources:
         wanted = set(only) if only is not None else set(names)
         return RawSources(**{k: (f"{folder}/{v}.parquet" if k in wanted else None) for k, v in names.items()})
 
-
-def raw_schema(name: str) -> StructType:
-    return RAW_SCHEMAS[name.removesuffix("_late") if name.endswith("_late") and name not in RAW_SCHEMAS else name]
