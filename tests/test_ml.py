@@ -164,3 +164,33 @@ def test_pca_ratios_and_signs(spark, latest):
     r = rows[0]
     assert r.ratio1 > 0.9 and r.ratio1 + r.ratio2 <= 1.0 + 1e-9
     assert len({(x.ratio1, x.ratio2) for x in rows}) == 1
+
+
+def test_pca_matches_numpy(spark, latest):
+    import numpy as np
+
+    points = K.clustering_input(latest).cache()
+    got = {(r.id_brut_miom): (r.pc1, r.pc2, r.ratio1, r.ratio2) for r in K.pca_projection(points).collect()}
+    zcols = [f"z_{f}" for f in CLUSTER_FEATURES]
+    rows = points.select("id_brut_miom", *zcols).orderBy("id_brut_miom").collect()
+    x = np.array([[r[c] for c in zcols] for r in rows])
+    x = x - x.mean(axis=0)
+    values, vectors = np.linalg.eigh(np.cov(x, rowvar=False))
+    order = np.argsort(values)[::-1][:2]
+    ratios = values[order] / values.sum()
+    comps = vectors[:, order]
+    comps = comps * np.sign(comps[np.abs(comps).argmax(axis=0), range(2)])
+    proj = x @ comps
+    for r, p in zip(rows, proj):
+        pc1, pc2, ratio1, ratio2 = got[r.id_brut_miom]
+        assert (pc1, pc2) == pytest.approx(tuple(p), abs=1e-6)
+        assert (ratio1, ratio2) == pytest.approx(tuple(ratios), abs=1e-9)
+
+
+def test_forest_importances_sum_to_one(spark, prepared):
+    forest = C.fit_random_forest(prepared, CLASSIFIER_FEATURES, trees=20)
+    rows = C.feature_importances(spark, forest, CLASSIFIER_FEATURES).collect()
+    assert [r.rank for r in rows] == list(range(1, 15))
+    assert sum(r.importance for r in rows) == pytest.approx(1.0)
+    assert all(r.importance >= 0 for r in rows)
+    assert [r.importance for r in rows] == sorted((r.importance for r in rows), reverse=True)

@@ -50,3 +50,20 @@ def test_department_scan_compares_raw_codes(spark, tmp_path):
     keys = spark.createDataFrame([("971",)], "code string")
     assert [r.id_brut_miom for r in scan_parquet_keys(spark, path, keys, "code_departement", "code").collect()] == ["c"]
     assert [r.id_brut_miom for r in scan_parquet_keys(spark, path, ["1"], "code_departement").collect()] == ["b"]
+
+
+def test_profile_matches_parquet_footers(spark, sf0001, tmp_path):
+    import pyarrow.parquet as pq
+
+    from scrutin.operators.quality import profile_sources
+
+    paths = {"general_results": f"{sf0001}/general_results.parquet", "missing": str(tmp_path / "absent.parquet")}
+    got = [tuple(r) for r in profile_sources(spark, paths).orderBy("table_name", "position").collect()]
+    meta = pq.ParquetFile(paths["general_results"])
+    names = meta.schema_arrow.names
+    kinds = {"string": "string", "int32": "int", "double": "double"}
+    expected = [
+        ("general_results", i + 1, n, kinds[str(meta.schema_arrow.field(n).type)], meta.metadata.num_rows)
+        for i, n in enumerate(names)
+    ] + [("missing", 0, None, None, None)]
+    assert got == expected
