@@ -129,7 +129,7 @@ def cross_validate(
     folds: DataFrame,
     features: Sequence[str],
     classes: DataFrame,
-    models: Sequence[str] = tuple(FITTERS),
+    models: Sequence[str] | None = None,
     concurrency: int = 3,
 ) -> DataFrame:
     """Accuracy of each model on each fold, trained on the other folds (same folds for all models)."""
@@ -141,7 +141,7 @@ def cross_validate(
         model = FITTERS[name](marked.where(F.col("fold") != f), features)
         return (name, int(f), accuracy(predict(model, marked.where(F.col("fold") == f), features, classes)))
 
-    tasks = [(m, f) for m in models for f in fold_ids]
+    tasks = [(m, f) for m in (models or tuple(FITTERS)) for f in fold_ids]
     with ThreadPoolExecutor(max_workers=concurrency) as pool:
         results = list(pool.map(run, tasks))
     marked.unpersist()
@@ -254,7 +254,7 @@ def train_models(
     scores = cross_validate(spark, prepared, folds, features, classes).cache()
     summary = compare_models(scores, classes.count())
     marked = prepared.join(split.select(*KEY, "is_test"), KEY, "inner")
-    forest = fit_random_forest(marked.where(~F.col("is_test")), features)
+    forest = FITTERS["random_forest"](marked.where(~F.col("is_test")), features)
     predictions = predict(forest, marked.where(F.col("is_test")), features, classes).cache()
     return TrainingResult(
         scores, summary, predictions, classification_report(predictions),

@@ -194,3 +194,19 @@ def test_forest_importances_sum_to_one(spark, prepared):
     assert sum(r.importance for r in rows) == pytest.approx(1.0)
     assert all(r.importance >= 0 for r in rows)
     assert [r.importance for r in rows] == sorted((r.importance for r in rows), reverse=True)
+
+
+def test_train_models_returns_forest_and_reports(spark, prepared, monkeypatch):
+    small = {
+        "random_forest": lambda train, feats: C.fit_random_forest(train, feats, trees=10),
+        "logistic_regression": C.fit_logistic_regression,
+    }
+    monkeypatch.setattr(C, "FITTERS", small)
+    classes = encode_labels(prepared)
+    result = C.train_models(spark, prepared, stratified_folds(prepared), stratified_split(prepared), CLASSIFIER_FEATURES, classes)
+    assert result.scores.count() == 10
+    assert {r.model for r in result.summary.collect()} == set(small)
+    assert result.predictions.count() == 40
+    assert {r.class_name for r in result.report.collect()} >= {"accuracy", "macro avg", "weighted avg"}
+    assert result.importances.count() == 14
+    assert result.forest is not None
