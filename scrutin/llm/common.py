@@ -68,3 +68,16 @@ def map_texts(
             yield pa.RecordBatch.from_arrays(arrays, names=[*keep, *new.names])
 
     return source.mapInArrow(run, schema)
+
+
+def text_blocks(texts: list[bytes | None], size: int = 1 << 20) -> Iterator[list[bytes | None]]:
+    """Consecutive texts of about ``size`` bytes together; a longer text comes alone."""
+    part, total = [], 0
+    for text in texts:
+        if part and total + len(text or b"") > size:
+            yield part
+            part, total = [], 0
+        part.append(text)
+        total += len(text or b"")
+    if part:
+        yield part

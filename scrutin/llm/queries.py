@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrutin.llm import simhash
+from scrutin.llm import bpe, decontaminate, packing, simhash
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -16,3 +19,32 @@ def simhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint and the smallest doc_id of its near-duplicate class (3-word shingles, 2 bits)."""
     found = simhash.near_duplicates(table(spark, sf_dir, "documents"), shingle=3, max_bits=2)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def tokenizer(file: str) -> str:
+    """The text of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], file).read_text(encoding="utf-8")
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's words inside 10-word passages of benchmark items, and which items those are."""
+    found = decontaminate.find_passages(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), keep=["doc_id"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's pieces and their places in sequences of 4,096 tokens."""
+    return packing.pack(table(spark, sf_dir, "documents"), tokenizer("word_bpe_49k.json"), capacity=4096, keep=["doc_id"])
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it exceeds 1,024 tokens."""
+    counted = bpe.count_tokens(table(spark, sf_dir, "documents"), tokenizer("byte_bpe_50k.json"), keep=["doc_id"])
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
