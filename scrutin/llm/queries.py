@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrutin.llm import bpe, decontaminate, packing, simhash
+from scrutin.llm import bpe, decontaminate, packing, perplexity, pii, rule_ensemble, simhash
+from scrutin.llm.common import fold
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -48,3 +49,28 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds 1,024 tokens."""
     counted = bpe.count_tokens(table(spark, sf_dir, "documents"), tokenizer("byte_bpe_50k.json"), keep=["doc_id"])
     return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many addresses, card and phone numbers each document holds, and where."""
+    found = pii.find_personal_data(table(spark, sf_dir, "documents"), keep=["doc_id"])
+    place = lambda s: F.concat_ws(":", s.kind, s.start, s.end)
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    base = F.transform(F.filter("spans", lambda s: s.kind.isin(*pii.BASE_KINDS)), place)
+    return found.select(
+        "doc_id",
+        *map(count, pii.BASE_KINDS),
+        F.sha2(F.concat_ws(",", base), 256).alias("base_sha256"),
+        F.concat_ws(",", F.transform("spans", place)).alias("spans"),
+    )
+
+
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's repetition counts and whether the quality rules keep it."""
+    return perplexity.judge(table(spark, sf_dir, "documents"), ["doc_id"])
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality by a rule ensemble that learns from two thirds of the labels."""
+    labels = table(spark, sf_dir, "labels")
+    return rule_ensemble.score_quality(table(spark, sf_dir, "documents"), labels, "quality", fold("doc_id", 3) == 1)
