@@ -133,3 +133,10 @@ def find_passages(
     clean = scanned.where(F.size("found") == 0).select(*keep, "n_words", F.lit(0).cast("long").alias("n_hit"), none.alias("items"))
     rest = scanned.where(F.size("found") > 0).drop("found").join(hit, "row", "left").join(named, "row", "left")
     return clean.unionByName(rest.select(*keep, "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", none).alias("items")))
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", **options) -> DataFrame:
+    """``docs`` without those that hold a passage of ``items``; ``options`` are those of ``find_passages``."""
+    named = docs.select(F.sha2(F.col(text), 256).alias("_digest"), text)
+    found = find_passages(named, items, ["_digest"], text, **options).where("n_hit > 0").select("_digest").distinct()
+    return docs.join(written(found, "contaminated-texts"), F.sha2(F.col(text), 256) == F.col("_digest"), "left_anti")

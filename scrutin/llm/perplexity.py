@@ -132,7 +132,7 @@ def judge(docs: DataFrame, key: list[str], text: str = "text", lang: str = "lang
     rows = written(rows.withColumn("base_failed", failed), "text-quality")
     quarter = F.percentile_approx("bits_per_byte", [0.25, 0.75], 10_000).alias("q")
     usual = F.percentile_approx("word_chars", 0.5).alias("usual")
-    bands = rows.where("not base_failed").groupBy("_lang").agg(quarter, usual)
-    reach = width * (F.col("q")[1] - F.col("q")[0]) * F.sqrt(1 + F.col("usual") / F.col("word_chars"))
+    bands = written(rows.where("not base_failed").groupBy("_lang").agg(quarter, usual), "perplexity-bands")
+    reach = width * (F.col("q")[1] - F.col("q")[0]) * F.sqrt(1 + F.col("usual") / F.greatest("word_chars", F.lit(1)))
     kept = ~F.col("base_failed") & F.col("bits_per_byte").between(F.col("q")[0] - reach, F.col("q")[1] + reach)
     return rows.join(bands, "_lang", "left").withColumn("kept", F.coalesce(kept, F.lit(False))).drop("_lang", "q", "usual")

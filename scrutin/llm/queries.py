@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrutin.llm import bpe, decontaminate, packing, perplexity, pii, rule_ensemble, simhash
+from scrutin.llm import bpe, decontaminate, language_model, packing, perplexity, pii, rule_ensemble, simhash, toxicity, warc
 from scrutin.llm.common import fold
 
 
@@ -74,3 +74,25 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality by a rule ensemble that learns from two thirds of the labels."""
     labels = table(spark, sf_dir, "labels")
     return rule_ensemble.score_quality(table(spark, sf_dir, "documents"), labels, "quality", fold("doc_id", 3) == 1)
+
+
+def web_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page as its WARC record reads after a round trip through compressed archives."""
+    read = warc.archive_pages(table(spark, sf_dir, "pages"))
+    return read.select(F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity by class-conditional models that learn from four fifths of the labels."""
+    docs, held_out = table(spark, sf_dir, "documents"), fold("doc_id", 5) == 0
+    model = toxicity.fit_toxicity(docs, table(spark, sf_dir, "labels"), ~held_out)
+    scored = model.score(docs, keep=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of four fifths of the documents."""
+    docs, held_out = table(spark, sf_dir, "documents"), fold("doc_id", 5) == 1
+    model = language_model.fit_language_model(docs.where(~held_out))
+    scored = model.score(docs, keep=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

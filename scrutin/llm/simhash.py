@@ -78,8 +78,17 @@ def close_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     return near.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def fingerprint_classes(rows: DataFrame, key: str, max_bits: int) -> DataFrame:
+    """(fingerprint, root, component) per fingerprint of ``rows``: a class's smallest fingerprint and smallest ``key``."""
+    groups = rows.groupBy("fingerprint").agg(F.min(key).alias("first"))
+    linked = connected_components(close_pairs(groups, max_bits)).toDF("fingerprint", "root")
+    members = groups.join(linked, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    least = members.groupBy("root").agg(F.min("first").alias("component"))
+    return written(members.join(least, "root").select("fingerprint", "root", "component"), "duplicate-classes")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """Every row of ``docs`` without its text, with its ``fingerprint`` and ``component``.
+    """Every row of ``docs`` as its ``key``, its ``fingerprint`` and its ``component``.
 
     ``component`` is the smallest ``key`` among all rows whose fingerprints are linked,
     directly or through others, to the row's own. Rows with equal fingerprints are always
@@ -87,9 +96,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     class of null keys only has a null component. Repeated rows each get a row.
     """
     rows = written(fingerprints(docs.select(key, text), text, shingle), "fingerprints")
-    groups = rows.groupBy("fingerprint").agg(F.min(key).alias("first"))
-    linked = connected_components(close_pairs(groups, max_bits)).toDF("fingerprint", "root")
-    members = groups.join(linked, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    least = members.groupBy("root").agg(F.min("first").alias("component"))
-    classes = written(members.join(least, "root").select("fingerprint", "component"), "duplicate-classes")
-    return rows.join(classes, "fingerprint").select(*rows.columns, "component")
+    return rows.join(fingerprint_classes(rows, key, max_bits), "fingerprint").select(*rows.columns, "component")
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` with one row of each near-duplicate class: that with the smallest ``key`` (any one of repeated rows)."""
+    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    rows = written(fingerprints(numbered.select(F.col(key).alias("_key"), "_row", text), text, shingle), "fingerprints")
+    classes = fingerprint_classes(rows, "_key", max_bits)
+    members = rows.join(classes, "fingerprint").select("root", F.struct(F.col("_key").isNull(), "_key", "_row").alias("place"))
+    stays = members.groupBy("root").agg(F.min("place").alias("stays"))
+    copies = members.join(stays, "root").where(F.col("place._row") != F.col("stays._row")).select("place._row")
+    return numbered.join(written(copies, "duplicate-rows"), "_row", "left_anti").drop("_row")

@@ -32,10 +32,11 @@ def powers(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
-def word_hashes(text: bytes | None, codes: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(text: bytes | None, codes: np.ndarray = SPACED, first: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hash, start, end) of every word of a text; equal words, ignoring ASCII case, have equal 64-bit hashes.
 
-    A word's hash is a polynomial over its bytes, read off running sums over the text.
+    A word's hash is a polynomial over its bytes, read off running sums over the text. With
+    ``first``, only so many bytes from the word's beginning count.
     """
     if not text:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -47,20 +48,21 @@ def word_hashes(text: bytes | None, codes: np.ndarray = SPACED) -> tuple[np.ndar
             end = len(code) if at + CHUNK >= len(code) else int(gaps[max(np.searchsorted(gaps, at + CHUNK), np.searchsorted(gaps, at)) - 1])
             if end <= at:  # one word fills the chunk
                 end = int(gaps[np.searchsorted(gaps, at + 1)])
-            parts.append([x + s for x, s in zip(_hashed(code[at:end]), (np.uint64(0), at, at))])
+            parts.append([x + s for x, s in zip(_hashed(code[at:end], first), (np.uint64(0), at, at))])
             at = end
         return tuple(np.concatenate(x) for x in zip(*parts))
-    return _hashed(code)
+    return _hashed(code, first)
 
 
-def _hashed(code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _hashed(code: np.ndarray, first: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = np.zeros(len(code) + 2, bool)
     inside[1:-1] = code != 0
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(len(code) + 1, np.uint64)
     np.cumsum(code * powers(ODD, len(code)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers(pow(ODD, -1, 2**64), len(code))[starts]), starts, ends
+    last = ends if first is None else np.minimum(ends, starts + first)
+    return mix((sums[last] - sums[starts]) * powers(pow(ODD, -1, 2**64), len(code))[starts]), starts, ends
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
