@@ -63,23 +63,22 @@ class EliasFano:
         return (self.select(i, True) - i).astype(U) << U(self.width) | self.low(i)
 
     def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(place, found) of values: the search starts at the first value with the same high part and steps to the successor."""
+        """(place, found) of values: a binary search for the successor among the values with the same high part."""
         if not self.n:
             return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
         high, low = (values >> U(self.width)), values & U((1 << self.width) - 1)
         last = (len(self.high) * 64 - self.n) - 1
         inside = high <= U(last)
         high = np.where(inside, high, U(0)).astype(np.int64)
+        end = self.select(high, False) - high
         at = np.where(high > 0, self.select(np.maximum(high - 1, 0), False) + 1 - high, 0)
+        first, stop, active = at.copy(), np.where(inside, end, at), np.arange(len(values))
+        while len(active := active[first[active] < stop[active]]):
+            middle = (first[active] + stop[active]) >> 1
+            below = self.low(middle) < low[active]
+            first[active[below]] = middle[below] + 1
+            stop[active[~below]] = middle[~below]
         found = np.zeros(len(values), bool)
-        active = np.flatnonzero(inside)
-        while len(active):
-            i = at[active]
-            bit = i + high[active]
-            same = (self.high[bit >> 6] >> (bit & 63).astype(U) & U(1)).astype(bool)  # still this high part
-            active, i = active[same], i[same]
-            have = self.low(i)
-            found[active[have == low[active]]] = True
-            active = active[have < low[active]]
-            at[active] += 1
-        return at, found
+        hit = np.flatnonzero(inside & (first < end))
+        found[hit] = self.low(first[hit]) == low[hit]
+        return first, found

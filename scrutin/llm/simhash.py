@@ -105,6 +105,6 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     rows = written(fingerprints(numbered.select(F.col(key).alias("_key"), "_row", text), text, shingle), "fingerprints")
     classes = fingerprint_classes(rows, "_key", max_bits)
     members = rows.join(classes, "fingerprint").select("root", F.struct(F.col("_key").isNull(), "_key", "_row").alias("place"))
-    stays = members.groupBy("root").agg(F.min("place").alias("stays"))
-    copies = members.join(stays, "root").where(F.col("place._row") != F.col("stays._row")).select("place._row")
+    stays = members.groupBy("root").agg(F.min("place").alias("stays")).select("stays._row")
+    copies = rows.select("_row").join(written(stays, "class-members-kept"), "_row", "left_anti")
     return numbered.join(written(copies, "duplicate-rows"), "_row", "left_anti").drop("_row")
