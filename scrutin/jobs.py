@@ -526,17 +526,28 @@ def cluster_label_shares(spark: SparkSession, source_dir: str, department="69",
 # ---------------------------------------------------------------- streaming
 
 
-def stream_load_jobseekers(spark: SparkSession, source_dir: str, department="69", pattern="^Lyon") -> DataFrame:
-    """Stage the job-seeker delivery read as a stream of files; returns the staging table."""
+def stream_load_jobseekers(
+    spark: SparkSession, source_dir: str, department="69", pattern="^Lyon", state_folder: str | None = None
+) -> DataFrame:
+    """Stage the job-seeker delivery read as a stream of files; returns the staging table.
+
+    A call with the ``state_folder`` of an earlier one goes on where that stopped and
+    adds only files that came since; without one, the stream starts anew.
+    """
     from scrutin.session import new_run_folder
     from scrutin.streaming.jobseekers import run_jobseeker_stream
 
     scope = Scope(department, pattern)
     turnout = materialize(S.stage_turnout(_raw(spark, source_dir, "general_results"), scope))
-    folder = new_run_folder(spark, "jobseeker-stream")
+    folder = state_folder or new_run_folder(spark, "jobseeker-stream")
+    name, source = "inscrits_chomage.parquet", f"{source_dir}/inscrits_chomage.parquet"
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
+        source, pattern_of_files = source_dir, name  # a stream reads folders
+    else:
+        pattern_of_files = None
     return run_jobseeker_stream(
-        spark, source_dir, turnout, f"{folder}/staging", f"{folder}/checkpoint", scope,
-        file_pattern="inscrits_chomage*.parquet",
+        spark, source, turnout, f"{folder}/staging", f"{folder}/checkpoint", scope, file_pattern=pattern_of_files
     )
 
 

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 # Default bucket size: small enough for one task's sort, large enough to keep
 # the bucket table (one row per bucket) tiny.
@@ -25,21 +26,19 @@ ROWS_PER_BUCKET = 1_000_000
 SAMPLES_PER_BUCKET = 40
 
 
-def _bucket_expression(keys: Sequence[str], types: Sequence, bounds: list[tuple]) -> Column:
-    """Index of the first boundary not below the key, found by a balanced comparison tree."""
-    key = F.struct(*[F.col(k) for k in keys])
-
-    def literal(bound: tuple) -> Column:
-        return F.struct(*[F.lit(v).cast(t).alias(k) for k, t, v in zip(keys, types, bound)])
-
-    def tree(lo: int, hi: int) -> Column:
-        # buckets lo..hi; bucket i holds keys in (bounds[i-1], bounds[i]]
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key <= literal(bounds[mid]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
+def _add_bucket(df: DataFrame, keys: Sequence[str], bounds: list[tuple]) -> DataFrame:
+    """Add ``_bucket``: how many boundaries lie below the key, by binary search in their sorted array.
 
-    return tree(0, len(bounds))
+    The array is one value of the plan, so the plan does not grow with the buckets.
+    """
+    key = F.struct(*[F.col(k) for k in keys])
+    schema = StructType([StructField("bounds", ArrayType(df.select(*keys).schema))])
+    table = df.sparkSession.createDataFrame([(bounds,)], schema).scalar()
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
+    # reading past the last boundary gives NULL, which counts as not below
+    below = lambda at, step: F.get("_bounds", at + step - 1) < key
+    bucket = F.aggregate(steps, F.lit(0), lambda at, step: F.when(below(at, step), at + step).otherwise(at))
+    return df.withColumn("_bounds", table).withColumn("_bucket", bucket).drop("_bounds")
 
 
 def assign_buckets(
@@ -62,8 +61,7 @@ def assign_buckets(
         bound = tuple(sample[min(len(sample) - 1, int(i * step))])
         if not bounds or bound > bounds[-1]:
             bounds.append(bound)
-    types = [df.schema[k].dataType for k in keys]
-    return df.withColumn("_bucket", _bucket_expression(keys, types, bounds)), len(bounds) + 1
+    return _add_bucket(df, keys, bounds), len(bounds) + 1
 
 
 def cumulative_position(
@@ -99,11 +97,11 @@ def cumulative_position(
 
 
 def dense_ids(
-    df: DataFrame, order: Sequence[str], id_column: str, start: int | Column = 0
+    df: DataFrame, order: Sequence[str], id_column: str, start: int | Column = 0, rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> DataFrame:
     """Number distinct keys 1, 2, 3, ... after ``start`` in ascending binary key order."""
     start_col = start if isinstance(start, Column) else F.lit(start)
-    positioned = cumulative_position(df, order, output="_pos")
+    positioned = cumulative_position(df, order, output="_pos", rows_per_bucket=rows_per_bucket)
     return positioned.withColumn(id_column, (start_col + F.col("_pos") + 1).cast("bigint")).drop("_pos")
 
 

@@ -200,23 +200,19 @@ def group_means(df: DataFrame, key: str, columns: Sequence[str], prefix: str = "
 
 
 def crosstab_percent(
-    df: DataFrame, row: str, column: str, places: int = 1, name: str = "share", max_columns: int = 10_000
+    df: DataFrame, row: str, column: str, places: int = 1, name: str = "share"
 ) -> DataFrame:
     """Contingency table in long form whose rows sum to 100; absent pairs are 0.
 
-    Rows with a NULL in either column are left out. The column values form a
-    small label set; it is read once, checked against ``max_columns`` and
-    spread over each row value, so no join multiplies row-level data.
+    Rows with a NULL in either column are left out. The column's distinct values
+    are gathered once, as wide as the result itself, and spread over each row value,
+    so no join multiplies row-level data.
     """
     labelled = df.where(F.col(row).isNotNull() & F.col(column).isNotNull())
     pairs = labelled.groupBy(row, column).count()
-    labels = [r[0] for r in pairs.select(column).distinct().limit(max_columns + 1).collect()]
-    if len(labels) > max_columns:
-        raise ValueError(f"more than {max_columns} distinct values in {column}")
+    labels = pairs.agg(F.collect_set(column)).scalar()
     totals = pairs.groupBy(row).agg(F.sum("count").alias("_total"))
-    if not labels:
-        return totals.select(row, F.lit(None).cast(df.schema[column].dataType).alias(column), F.lit(None).cast("double").alias(name)).limit(0)
-    grid = totals.withColumn(column, F.explode(F.array(*[F.lit(v) for v in sorted(labels)])))
+    grid = totals.withColumn(column, F.explode(labels))
     filled = grid.join(pairs, [row, column], "left")
     share = F.coalesce(F.col("count"), F.lit(0)) * F.lit(100.0) / F.col("_total")
     return filled.select(row, column, round_half_even(share, places).alias(name))

@@ -14,6 +14,7 @@ import time
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -60,6 +61,16 @@ def write_counted(df: DataFrame, path: str, name: str, mode: str = "errorifexist
     return int(obs.get["rows"])
 
 
+def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """A publication log, or None if there is none yet; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class VersionedTable:
     """A table replaced whole by each write, without deleting earlier versions.
 
@@ -76,10 +87,7 @@ class VersionedTable:
         self._written: str | None = None
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(self.LOG_SCHEMA).parquet(f"{self.path}/_log")
-        except Exception:
-            return None
+        return read_log(self.spark, f"{self.path}/_log", self.LOG_SCHEMA)
 
     def current_folder(self) -> str | None:
         if self._written is not None:
@@ -129,10 +137,7 @@ class WarehouseStore:
         return VersionedTable(self.spark, f"{self.root}/quarantine/{table}")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
-            return None
+        return read_log(self.spark, self.log_path, LOG_SCHEMA)
 
     def current_snapshot(self) -> int | None:
         log = self._log()

@@ -11,11 +11,17 @@ def test_dense_ids_over_many_buckets(spark):
     rng = random.Random(7)
     keys = sorted({"".join(rng.choice("abcdeé|") for _ in range(rng.randint(0, 6))) for _ in range(400)})
     df = spark.createDataFrame([(k,) for k in reversed(keys)], "k string").repartition(5)
-    got = dense_ids(df, ["k"], "id", start=10).collect()
+    got = dense_ids(df, ["k"], "id", start=10, rows_per_bucket=9).collect()
     expected = {k: 11 + i for i, k in enumerate(sorted(keys, key=lambda s: s.encode()))}
     assert {r.k: r.id for r in got} == expected
 
 
+def test_dense_ids_of_text_keys_over_thousands_of_buckets(spark):
+    keys = spark.range(20_000).select(F.concat(F.lit("é"), F.col("id").cast("string")).alias("k"))
+    got = dense_ids(keys, ["k"], "id", rows_per_bucket=4)
+    assert {r.k: r.id for r in got.collect()} == {k: i + 1 for i, k in enumerate(sorted(f"é{n}" for n in range(20_000)))}
+
+
 def test_positions_within_groups_match_brute_force(spark):
     rng = random.Random(3)
     rows = [(rng.choice(["big", "big", "big", "x", "y"]), i, rng.randint(1, 4)) for i in range(300)]

@@ -1,5 +1,7 @@
 """Generic relational operators on small frames."""
 
+from pyspark.sql import functions as F
+
 from scrutin.operators.merge import insert_missing, upsert
 from scrutin.operators.relational import (
     crosstab_percent,
@@ -74,3 +76,11 @@ def test_table_readers(spark, tmp_path):
     assert scan_parquet_columns(spark, path, ["v"]).columns == ["v"]
     assert read_table(spark, path).count() == 1
     assert read_table(spark, "SELECT 1 AS one", query=True).first().one == 1
+
+
+def test_crosstab_with_many_labels_returns_every_pair(spark):
+    rows = spark.range(11_000).select((F.col("id") % 2).alias("r"), F.col("id").alias("label"))
+    table = crosstab_percent(rows, "r", "label", places=4)
+    assert table.count() == 22_000
+    assert table.where("share > 0").count() == 11_000
+    assert crosstab_percent(rows.limit(0), "r", "label").count() == 0

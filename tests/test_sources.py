@@ -5,7 +5,7 @@ import pytest
 from scrutin.plans.staging import Scope, stage_jobseekers, stage_turnout
 from scrutin.schemas import JOBSEEKER_CSV_HEADERS, WAREHOUSE_SCHEMAS
 from scrutin.sources.readers import scan_csv, scan_parquet_department, scan_parquet_keys
-from scrutin.sources.store import append_table
+from scrutin.sources.store import WarehouseStore, append_table
 from tests.fixtures import GOLDEN, SCHEMAS, rows
 
 
@@ -67,3 +67,13 @@ def test_profile_matches_parquet_footers(spark, sf0001, tmp_path):
         for i, n in enumerate(names)
     ] + [("missing", 0, None, None, None)]
     assert got == expected
+
+
+def test_unreadable_publication_log_stops_the_load(spark, tmp_path):
+    store = WarehouseStore(spark, str(tmp_path))
+    assert store.current() is None
+    log = tmp_path / "_published"
+    log.mkdir()
+    (log / "part-0.parquet").write_bytes(b"made-up bytes, not Parquet")
+    with pytest.raises(Exception):
+        store.current_snapshot()

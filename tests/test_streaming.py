@@ -45,3 +45,17 @@ def test_bad_period_fails_the_stream(spark, tmp_path):
     _write(spark, f"{source}/part-1.parquet", [jobseekers("2021-Q4", "ABC", "Total", "Total", "3")])
     with pytest.raises(Exception):
         run_jobseeker_stream(spark, source, turnout, str(tmp_path / "s"), str(tmp_path / "c"), Scope())
+
+
+def test_file_and_folder_tables_stream_alike_and_resume(spark, sf0001, tmp_path):
+    from scrutin import jobs
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in ("general_results", "inscrits_chomage"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(str(folder / f"{name}.parquet"))
+    batch = rows_of(jobs.stage_jobseekers(spark, sf0001).toPandas())
+    assert rows_of(jobs.stream_load_jobseekers(spark, sf0001).toPandas()) == batch
+    for _ in range(2):
+        staged = jobs.stream_load_jobseekers(spark, str(folder), state_folder=str(tmp_path / "state"))
+        assert rows_of(staged.toPandas()) == batch
