@@ -308,6 +308,20 @@ def turnout_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
     return report(_raw(spark, source_dir, "general_results"))
 
 
+def turnout_by_commune(spark: SparkSession, source_dir: str) -> DataFrame:
+    from scrutin.plans.reports import turnout_by_commune as report
+
+    return report(_raw(spark, source_dir, "general_results"))
+
+
+def preview_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first five rows of each raw delivery, one row per cell."""
+    from scrutin.operators.quality import preview_sources as preview
+
+    names = ["general_results", "candidats_results", "delinquance", "inscrits_chomage"]
+    return preview(spark, {n: f"{source_dir}/{n}.parquet" for n in names})
+
+
 def votes_by_label(spark: SparkSession, source_dir: str) -> DataFrame:
     from scrutin.plans.reports import votes_by_label as report
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -131,3 +132,37 @@ def profile_sources(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         for i, f in enumerate(fields, start=1):
             rows.append((table, i, f.name, f.dataType.simpleString(), count))
     return spark.createDataFrame(rows, PROFILE_SCHEMA)
+
+
+PREVIEW_SCHEMA = "table_name string, row_number int, position int, column_name string, text_value string, number_value double"
+
+
+def preview_cells(df: DataFrame, name: str, rows: int = 5) -> DataFrame:
+    """The first rows of a table in ascending order of all columns (NULL and NaN first), one row per cell."""
+    kinds = dict(df.dtypes)
+    value = lambda c: F.when(~F.isnan(F.col(c)), F.col(c)) if kinds[c] in ("double", "float") else F.col(c)
+    first = df.select(*[value(c).alias(c) for c in df.columns]).orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).limit(rows)
+    order = Window.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns])  # over the few rows left
+    numbered = first.withColumn("_row", F.row_number().over(order))
+    cells = [
+        F.struct(
+            F.lit(i).alias("position"),
+            F.lit(c).alias("column_name"),
+            (F.col(c) if kinds[c] == "string" else F.lit(None)).cast("string").alias("text_value"),
+            (F.lit(None) if kinds[c] == "string" else F.col(c)).cast("double").alias("number_value"),
+        )
+        for i, c in enumerate(df.columns, 1)
+    ]
+    return numbered.select(F.lit(name).alias("table_name"), F.col("_row").alias("row_number"), F.inline(F.array(*cells)))
+
+
+def preview_sources(spark: SparkSession, sources: dict[str, str]) -> DataFrame:
+    """Previews of the Parquet tables at some paths; a missing or unreadable one gives one row numbered 0."""
+    parts = spark.createDataFrame([], PREVIEW_SCHEMA)
+    for name, path in sources.items():
+        try:
+            part = preview_cells(spark.read.parquet(path), name)
+        except PySparkException:
+            part = spark.createDataFrame([(name, 0, 0, None, None, None)], PREVIEW_SCHEMA)
+        parts = parts.unionByName(part)
+    return parts

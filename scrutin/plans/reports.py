@@ -82,20 +82,28 @@ def turnout_consistency(fact_turnout: DataFrame, dim_election: DataFrame, dim_st
     return named.select("id_election", "id_brut_miom", "gap_votants", "gap_exprimes")
 
 
-def turnout_by_department(general: DataFrame) -> DataFrame:
-    """Turnout per election and department from station facts merged by column maxima."""
+def turnout_by_area(general: DataFrame, area: str, digits: int) -> DataFrame:
+    """Turnout per election and padded area code from station facts merged by column maxima."""
     merged = general.groupBy(*CONTEST).agg(
-        F.max(pad_code("code_departement", 2)).alias("code_departement"),
+        F.max(pad_code(area, digits)).alias(area),
         F.max("inscrits").alias("inscrits"),
         F.max("votants").alias("votants"),
     )
     both = F.col("inscrits").isNotNull() & F.col("votants").isNotNull()
-    per_dep = merged.groupBy("id_election", "code_departement").agg(
+    per_area = merged.groupBy("id_election", area).agg(
         F.count(F.lit(1)).cast("bigint").alias("stations"),
         F.sum(F.when(both, F.col("inscrits"))).cast("bigint").alias("inscrits"),
         F.sum(F.when(both, F.col("votants"))).cast("bigint").alias("votants"),
     )
-    return per_dep.withColumn("participation", safe_ratio(F.col("votants") * F.lit(100.0), "inscrits"))
+    return per_area.withColumn("participation", safe_ratio(F.col("votants") * F.lit(100.0), "inscrits"))
+
+
+def turnout_by_department(general: DataFrame) -> DataFrame:
+    return turnout_by_area(general, "code_departement", 2)
+
+
+def turnout_by_commune(general: DataFrame) -> DataFrame:
+    return turnout_by_area(general, "code_commune", 5)
 
 
 def votes_by_label(candidates: DataFrame) -> DataFrame:

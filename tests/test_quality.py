@@ -2,7 +2,7 @@
 
 import pytest
 
-from scrutin.operators.quality import ConstraintViolation, assert_clean, check_constraints
+from scrutin.operators.quality import ConstraintViolation, assert_clean, check_constraints, preview_sources
 from scrutin.plans.warehouse import Warehouse
 
 
@@ -27,3 +27,13 @@ def test_rules_count_offending_rows(spark):
     assert len(got) == 45
     with pytest.raises(ConstraintViolation):
         assert_clean(check_constraints(wh))
+
+
+def test_preview_orders_rows_and_reports_missing_tables(spark, tmp_path):
+    rows = [("b", 1.0), (None, 2.0), ("a", float("nan")), ("a", 3.0), ("a", 3.0), ("z", 0.0), ("y", 0.0)]
+    spark.createDataFrame(rows, "name string, value double").write.parquet(str(tmp_path / "t"))
+    got = preview_sources(spark, {"t": str(tmp_path / "t"), "gone": str(tmp_path / "gone")}).collect()
+    cells = {(r.table_name, r.row_number, r.position): (r.text_value, r.number_value) for r in got}
+    assert cells.pop(("gone", 0, 0)) == (None, None)
+    assert [cells["t", i, 1][0] for i in range(1, 6)] == [None, "a", "a", "a", "b"]
+    assert [cells["t", i, 2][1] for i in range(1, 6)] == [2.0, None, 3.0, 3.0, 1.0]
