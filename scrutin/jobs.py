@@ -21,7 +21,7 @@ from scrutin.plans import marts as M
 from scrutin.plans import staging as S
 from scrutin.plans import warehouse as W
 from scrutin.plans.staging import Scope
-from scrutin.session import materialize
+from scrutin.session import materialize, write_step
 from scrutin.sources.readers import RawSources
 
 
@@ -38,9 +38,9 @@ WORKERS = 4
 
 
 def _kept_staging(spark, source_dir, department, pattern, only=None) -> S.StagedSources:
-    """Staged tables computed once each; the warehouse reads every one several times."""
+    """Staged tables computed once each; the warehouse reads some columns of every one several times."""
     sources = RawSources.in_folder(source_dir, only=only)
-    return S.stage_all(spark, sources, _scope(department, pattern, None), keep=materialize, workers=WORKERS)
+    return S.stage_all(spark, sources, _scope(department, pattern, None), keep=write_step, workers=WORKERS)
 
 
 def first_load(spark: SparkSession, source_dir: str, department="69", pattern="^Lyon", only=None) -> W.Warehouse:
@@ -69,8 +69,8 @@ def stage_jobseekers(spark: SparkSession, source_dir: str, department="69", patt
 
 
 def load_counts(spark: SparkSession, source_dir: str, department="69", pattern="^Lyon") -> DataFrame:
-    """Rows staged per source in one load."""
-    return S.load_counts(_staged(spark, source_dir, department, pattern))
+    """Rows staged per source in one load; fails where the load would."""
+    return S.load_counts(_kept_staging(spark, source_dir, department, pattern))
 
 
 # ---------------------------------------------------------------- warehouse of a first load
@@ -97,7 +97,7 @@ def fact_votes(spark: SparkSession, source_dir: str, department="69", pattern="^
 
 
 def dim_crime_indicator(spark: SparkSession, source_dir: str, department="69", pattern="^Lyon") -> DataFrame:
-    return W.dim_crime_indicator(stage_crime(spark, source_dir, department, pattern))
+    return W.dim_crime_indicator(write_step(stage_crime(spark, source_dir, department, pattern)))
 
 
 def fact_crime(spark: SparkSession, source_dir: str, department="69", pattern="^Lyon") -> DataFrame:
@@ -105,7 +105,7 @@ def fact_crime(spark: SparkSession, source_dir: str, department="69", pattern="^
 
 
 def dim_jobseeker_segment(spark: SparkSession, source_dir: str, department="69", pattern="^Lyon") -> DataFrame:
-    return W.dim_jobseeker_segment(stage_jobseekers(spark, source_dir, department, pattern))
+    return W.dim_jobseeker_segment(write_step(stage_jobseekers(spark, source_dir, department, pattern)))
 
 
 def fact_jobseekers(spark: SparkSession, source_dir: str, department="69", pattern="^Lyon") -> DataFrame:
@@ -340,6 +340,18 @@ def closest_contests(spark: SparkSession, source_dir: str, n: int = 100) -> Data
     return report(mart_winner_country(spark, source_dir), n)
 
 
+def winner_swings(spark: SparkSession, source_dir: str) -> DataFrame:
+    from scrutin.plans.reports import winner_swings as report
+
+    return report(mart_winner_country(spark, source_dir))
+
+
+def reconcile_votes(spark: SparkSession, source_dir: str) -> DataFrame:
+    from scrutin.plans.reports import reconcile_votes as report
+
+    return report(_raw(spark, source_dir, "general_results"), _raw(spark, source_dir, "candidats_results"))
+
+
 # ---------------------------------------------------------------- statistics on recent rows
 
 
@@ -568,17 +580,17 @@ def stream_load_jobseekers(
 # ---------------------------------------------------------------- exploration extract
 
 
-def quick_import(spark: SparkSession, source_dir: str, department="69") -> DataFrame:
+def quick_import(spark: SparkSession, source_dir: str, department="69", pattern="^Lyon") -> DataFrame:
     """Write the loose exploration extract of the four sources; rows per written table.
 
-    Source headers, all sexes and ages are kept; only turnout is filtered by
-    department, the other sources follow its stations and communes.
+    Source headers, all sexes and ages are kept. Turnout is filtered by department and
+    commune name, and the other sources follow its stations and communes.
     """
     from scrutin.plans.load import TABLE_COUNT_SCHEMA
     from scrutin.session import new_run_folder
     from scrutin.sources.store import write_counted
 
     folder = new_run_folder(spark, "quick-import")
-    tables = S.quick_import(spark, RawSources.in_folder(source_dir), department)
+    tables = S.quick_import(spark, RawSources.in_folder(source_dir), department, pattern)
     counts = [(name, write_counted(df, f"{folder}/{name}", name)) for name, df in tables.items()]
     return spark.createDataFrame(counts, TABLE_COUNT_SCHEMA)

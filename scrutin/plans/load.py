@@ -25,6 +25,13 @@ TABLE_COUNT_SCHEMA = StructType([StructField("table_name", StringType()), Struct
 MART_COUNT_SCHEMA = StructType([StructField("mart_name", StringType()), StructField("row_count", LongType())])
 STAGED_COUNT_SCHEMA = StructType([StructField("source", StringType()), StructField("rows", LongType())])
 
+# Warehouse tables that only one optional source feeds; a load without it leaves them as stored.
+SOURCE_TABLES = {
+    "candidates": ("dim_candidate", "fact_votes"),
+    "crime": ("dim_crime_indicator", "fact_crime"),
+    "jobseekers": ("dim_jobseeker_segment", "fact_jobseekers"),
+}
+
 
 @dataclass
 class LoadResult:
@@ -66,7 +73,8 @@ def load_warehouse(
             jobseeker_count_quarantine(raw["jobseekers"], staged.turnout, scope), "quarantine"
         )
     warehouse = build_warehouse(spark, staged, store.stored(), keep=materialize, workers=4)
-    snapshot, table_rows = store.publish(warehouse.tables())
+    skipped = [t for source, tables in SOURCE_TABLES.items() if getattr(staged, source) is None for t in tables]
+    snapshot, table_rows = store.publish(warehouse.tables(), unchanged=skipped)
     return LoadResult(snapshot, staged_rows, table_rows)
 
 

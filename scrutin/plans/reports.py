@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrutin.functions.numeric import safe_ratio
-from scrutin.functions.text import candidate_key, is_valid_period, pad_code
+from scrutin.functions.text import candidate_key, is_valid_period, normalize_text, pad_code
 from scrutin.operators.relational import list_distinct, nonempty
 from scrutin.schemas import TURNOUT_COUNTS
 
@@ -142,3 +142,30 @@ def closest_contests(winner: DataFrame, n: int = 100) -> DataFrame:
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "id_election", "id_brut_miom", "winner_nuance", "runnerup_nuance", "margin_voix")
 
+
+
+def winner_swings(winner: DataFrame) -> DataFrame:
+    """Stations whose winning label changes between the two rounds (``_t1``, ``_t2``) of one election.
+
+    Labels that differ only in case or outer white space are the same; a station needs a label in both rounds.
+    """
+    part = lambda i: F.regexp_extract("id_election", "(?s)^(.*)_t([12])$", i)
+    label = lambda n: F.max(F.when(F.col("round") == n, F.col("winner_nuance"))).alias(f"nuance_t{n}")
+    rounds = winner.select(part(1).alias("election"), part(2).alias("round"), "id_brut_miom", "libelle_commune", "winner_nuance")
+    stations = rounds.where("round != ''").groupBy("election", "id_brut_miom").agg(
+        F.max("libelle_commune").alias("libelle_commune"), label("1"), label("2")
+    )
+    return stations.where(normalize_text("nuance_t1") != normalize_text("nuance_t2")).where("nuance_t1 IS NOT NULL AND nuance_t2 IS NOT NULL")
+
+
+def reconcile_votes(general: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per contest of either source, candidate votes against valid votes, and the votes that surplus copies of equal rows add."""
+    valid = general.groupBy(*CONTEST).agg(F.max("exprimes").alias("exprimes")).withColumn("in_turnout", F.lit(True))
+    voix = F.coalesce(F.col("voix").cast("bigint"), F.lit(0).cast("bigint"))
+    different = candidates.groupBy(*candidates.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    votes = different.groupBy(*CONTEST).agg(
+        F.sum(voix * F.col("_copies")).alias("votes"), F.sum(voix * (F.col("_copies") - 1)).alias("repeated_votes")
+    ).withColumn("in_votes", F.lit(True))
+    both = valid.join(votes, CONTEST, "full")
+    found = [F.coalesce(c, F.lit(False)).alias(c) for c in ("in_turnout", "in_votes")]
+    return both.select(*CONTEST, *found, "exprimes", "votes", "repeated_votes", (F.col("votes") - F.col("exprimes")).alias("gap"))

@@ -28,12 +28,13 @@ from scrutin.operators.relational import filter_regex, filter_segment, filter_wh
 from scrutin.schemas import (
     CANDIDATE_SCHEMA,
     CRIME_SCHEMA,
+    JOBSEEKER_CSV_HEADERS,
     JOBSEEKER_SCHEMA,
     STAGED_JOBSEEKER_COLUMNS,
     TURNOUT_SCHEMA,
 )
 from scrutin.session import run_concurrently
-from scrutin.sources.readers import RawSources, read_raw
+from scrutin.sources.readers import RawSources, read_raw, scan_csv
 
 DEFAULT_DEPARTMENT = "69"
 DEFAULT_PATTERN = "^Lyon"
@@ -168,13 +169,20 @@ class StagedSources:
         return {k: v for k, v in out.items() if v is not None}
 
 
+def read_jobseekers(spark: SparkSession, path: str) -> DataFrame:
+    """The job-seeker delivery: a ``.csv`` with the published headers and ``;`` between fields, or else Parquet."""
+    if path.lower().endswith(".csv"):
+        return scan_csv(spark, path, columns=list(JOBSEEKER_CSV_HEADERS), rename=JOBSEEKER_CSV_HEADERS)
+    return read_raw(spark, path, JOBSEEKER_SCHEMA)
+
+
 def read_sources(spark: SparkSession, sources: RawSources) -> dict[str, DataFrame | None]:
     """Lazy scans of the raw deliveries with their declared schemas."""
     return {
         "turnout": read_raw(spark, sources.turnout, TURNOUT_SCHEMA) if sources.turnout else None,
         "candidates": read_raw(spark, sources.candidates, CANDIDATE_SCHEMA) if sources.candidates else None,
         "crime": read_raw(spark, sources.crime, CRIME_SCHEMA) if sources.crime else None,
-        "jobseekers": read_raw(spark, sources.jobseekers, JOBSEEKER_SCHEMA) if sources.jobseekers else None,
+        "jobseekers": read_jobseekers(spark, sources.jobseekers) if sources.jobseekers else None,
     }
 
 
@@ -213,15 +221,17 @@ def load_counts(staged: StagedSources) -> DataFrame:
     return out.withColumnRenamed("count", "rows")
 
 
-def quick_import(spark: SparkSession, sources: RawSources, department: str | None = DEFAULT_DEPARTMENT) -> dict[str, DataFrame]:
+def quick_import(
+    spark: SparkSession, sources: RawSources, department: str | None = DEFAULT_DEPARTMENT, pattern: str | None = DEFAULT_PATTERN
+) -> dict[str, DataFrame]:
     """Looser extract for exploration: source headers kept, all sexes and ages.
 
-    Only turnout is filtered by department; the others are scoped to its
-    communes or stations. Only ``code_commune`` is padded and no candidate key
-    is built.
+    Turnout is filtered by department and commune name, the others are scoped to
+    its communes or stations, and job seekers to raw data of category ABC. Only
+    ``code_commune`` is padded and no candidate key is built.
     """
     raw = read_sources(spark, sources)
-    turnout = _department_filter(raw["turnout"], department)
+    turnout = filter_regex(_department_filter(raw["turnout"], department), "libelle_commune", pattern)
     turnout = turnout.withColumn("code_commune", pad_code("code_commune", 5))
     out = {"stg_general_results": turnout}
     communes = turnout_communes(turnout)
@@ -233,7 +243,8 @@ def quick_import(spark: SparkSession, sources: RawSources, department: str | Non
         crime = raw["crime"].withColumn("CODGEO_2025", pad_code("CODGEO_2025", 5))
         out["stg_delinquance"] = semi_join_scope(crime, communes.withColumnRenamed("code_commune", "CODGEO_2025"), "CODGEO_2025")
     if raw["jobseekers"] is not None:
-        js = raw["jobseekers"].withColumn("code_commune", pad_code("code_commune", 5))
+        js = filter_segment(raw["jobseekers"], {c: JOBSEEKER_SEGMENT[c] for c in ("type_donnees", "categorie")})
+        js = js.withColumn("code_commune", pad_code("code_commune", 5))
         out["stg_demandeurs_emploi"] = semi_join_scope(js, communes, "code_commune")
     return out
 

@@ -76,6 +76,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_step(df: DataFrame) -> DataFrame:
+    """Compute a frame once into Parquet files of the shared checkpoint folder and read it back.
+
+    Like ``materialize`` it cuts the lineage, but wide rows take less room and later
+    plans read only the columns they use. All columns are computed, so a row that
+    fails a strict parser fails here.
+    """
+    folder = new_run_folder(df.sparkSession, "step")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def run_concurrently(tasks: dict, workers: int = 4) -> dict:
     """Run independent driver-side steps (each submitting its own Spark jobs) at the same time.
 

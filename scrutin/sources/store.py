@@ -1,7 +1,8 @@
 """Storage of the warehouse as published snapshots, and of versioned tables.
 
-A load writes its nine tables to a new snapshot folder, checks the key rules
-on what it wrote, and only then appends the snapshot to the publication log.
+A load writes the tables it changes to a new snapshot folder, checks the key
+rules on all nine tables, and only then appends the snapshot, with the folder of
+every table, to the publication log.
 Readers take the latest logged snapshot, so a load that fails anywhere
 publishes nothing and the previous warehouse stays current. Staging, the
 quarantine and the marts are versioned tables kept the same way. Nothing is
@@ -12,12 +13,12 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
 from scrutin.operators.quality import assert_clean, check_constraints
 from scrutin.plans.warehouse import StoredWarehouse, Warehouse
@@ -25,7 +26,11 @@ from scrutin.schemas import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 from scrutin.session import run_concurrently
 
 LOG_SCHEMA = StructType(
-    [StructField("snapshot", LongType()), StructField("folder", StringType()), StructField("published_at", StringType())]
+    [
+        StructField("snapshot", LongType()),
+        StructField("folders", MapType(StringType(), StringType())),
+        StructField("published_at", StringType()),
+    ]
 )
 
 
@@ -146,41 +151,45 @@ class WarehouseStore:
         row = log.agg(F.max("snapshot")).first()
         return None if row is None or row[0] is None else int(row[0])
 
-    def _current_folder(self) -> str | None:
+    def current_folders(self) -> dict[str, str]:
+        """The folder of each table of the latest published warehouse; empty for an empty store."""
         log = self._log()
-        if log is None:
-            return None
-        row = log.orderBy(F.desc("snapshot")).select("folder").first()
-        return None if row is None else row[0]
+        row = None if log is None else log.orderBy(F.desc("snapshot")).select("folders").first()
+        return {} if row is None else row[0]
+
+    def _read(self, folders: Mapping[str, str]) -> dict[str, DataFrame]:
+        return {t: self.spark.read.schema(WAREHOUSE_SCHEMAS[t]).parquet(folders[t]) for t in WAREHOUSE_TABLES}
 
     def current(self) -> Warehouse | None:
         """The latest published warehouse, or None for an empty store."""
-        base = self._current_folder()
-        if base is None:
-            return None
-        return Warehouse(
-            **{t: self.spark.read.schema(WAREHOUSE_SCHEMAS[t]).parquet(f"{base}/{t}") for t in WAREHOUSE_TABLES}
-        )
+        folders = self.current_folders()
+        return Warehouse(**self._read(folders)) if folders else None
 
     def stored(self) -> StoredWarehouse:
         wh = self.current()
         return StoredWarehouse() if wh is None else StoredWarehouse.of(wh)
 
-    def publish(self, tables: Mapping[str, DataFrame], workers: int = 4) -> tuple[int, dict[str, int]]:
-        """Write all nine tables to a new snapshot folder, check the key rules, then log it.
+    def publish(
+        self, tables: Mapping[str, DataFrame], workers: int = 4, unchanged: Sequence[str] = ()
+    ) -> tuple[int, dict[str, int]]:
+        """Write the tables to a new snapshot folder, check the key rules, then log it.
 
-        Returns the snapshot id and the rows written per table. Any failure,
+        Tables named in ``unchanged`` keep the files of the previous snapshot, if there
+        is one. Returns the snapshot id and the rows per table. Any failure,
         including a broken rule, raises before the log is touched; the folder of
         a failed attempt is never reused.
         """
         previous = self.current_snapshot()
         snap = (previous or 0) + 1
         base = f"{self.root}/snapshots/{snap}-{uuid.uuid4().hex[:8]}"
-        writes = {t: (lambda t=t: write_counted(tables[t], f"{base}/{t}", t, mode="errorifexists")) for t in WAREHOUSE_TABLES}
+        kept = {t: folder for t, folder in self.current_folders().items() if t in unchanged}
+        folders = {t: f"{base}/{t}" for t in WAREHOUSE_TABLES} | kept
+        writes = {t: (lambda t=t: write_counted(tables[t], folders[t], t)) for t in WAREHOUSE_TABLES if t not in kept}
         counts = run_concurrently(writes, workers)
-        written = {t: self.spark.read.schema(WAREHOUSE_SCHEMAS[t]).parquet(f"{base}/{t}") for t in WAREHOUSE_TABLES}
+        written = self._read(folders)
+        counts |= {t: written[t].count() for t in kept}
         assert_clean(check_constraints(written))
         stamp = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
-        entry = self.spark.createDataFrame([(snap, base, stamp)], LOG_SCHEMA).coalesce(1)
+        entry = self.spark.createDataFrame([(snap, folders, stamp)], LOG_SCHEMA).coalesce(1)
         entry.write.mode("append").parquet(self.log_path)
         return snap, counts

@@ -6,10 +6,11 @@ from scrutin import jobs
 from scrutin.plans.load import load_warehouse
 from scrutin.plans.marts import mart_winner
 from scrutin.plans.staging import Scope
+from scrutin.schemas import JOBSEEKER_CSV_HEADERS
 from scrutin.session import new_run_folder
 from scrutin.sources.readers import RawSources
 from scrutin.sources.store import WarehouseStore
-from tests.fixtures import GOLDEN, SECOND_BATCH, write_folder
+from tests.fixtures import GOLDEN, SECOND_BATCH, candidate, jobseekers, turnout, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +94,42 @@ def test_rerun_changes_nothing(spark, golden):
     assert store.current_snapshot() == 2
 
 
+def test_turnout_reload_keeps_the_files_of_other_sources(spark, golden):
+    store = _store(spark)
+    load_warehouse(spark, RawSources.in_folder(golden), store)
+    first = store.current_folders()
+    result = load_warehouse(spark, RawSources.in_folder(golden, late=True, only=["turnout"]), store)
+    changed = {t for t, folder in store.current_folders().items() if folder != first[t]}
+    assert changed == {"dim_election", "dim_station", "fact_turnout"}
+    assert result.table_rows["fact_votes"] == store.current().fact_votes.count() == 6
+
+
+def test_csv_delivery_loads_like_parquet(spark, golden, tmp_path):
+    headers = {column: header for header, column in JOBSEEKER_CSV_HEADERS.items()}
+    rows = spark.read.parquet(f"{golden}/inscrits_chomage.parquet").select(*headers).withColumnsRenamed(headers)
+    path = str(tmp_path / "jobseekers.csv")
+    rows.write.option("header", True).option("sep", ";").csv(path)
+    facts = []
+    for source in (path, f"{golden}/inscrits_chomage.parquet"):
+        store = _store(spark)
+        load_warehouse(spark, RawSources(f"{golden}/general_results.parquet", jobseekers=source), store)
+        facts.append(sorted(map(tuple, store.current().fact_jobseekers.collect())))
+    assert facts[0] == facts[1] and len(facts[0]) == 4
+
+
+@pytest.mark.parametrize("job", ["load_counts", "dim_jobseeker_segment"])
+def test_malformed_period_fails_jobs_that_do_not_return_it(spark, golden, tmp_path, job):
+    # made-up delivery whose kept job-seeker row has a malformed period
+    bad = write_folder(spark, str(tmp_path), {**GOLDEN, "inscrits_chomage": [jobseekers("2021-Q4", "ABC", "Total", "Total", "5")]})
+    with pytest.raises(Exception, match="2021-Q4|period"):
+        getattr(jobs, job)(spark, bad).collect()
+
+
+def test_quick_import_keeps_the_named_communes_and_category(spark, golden):
+    counts = {r.table_name: r.row_count for r in jobs.quick_import(spark, golden).collect()}
+    assert counts == {"stg_general_results": 5, "stg_candidats_results": 7, "stg_delinquance": 4, "stg_demandeurs_emploi": 5}
+
+
 def test_failed_load_publishes_nothing(spark, golden, tmp_path):
     store = _store(spark)
     load_warehouse(spark, RawSources.in_folder(golden), store)
@@ -123,3 +160,23 @@ def test_bad_election_id_fails_the_load(spark, tmp_path):
     with pytest.raises(Exception):
         load_warehouse(spark, RawSources.in_folder(bad, only=["turnout"]), store)
     assert store.current_snapshot() is None
+
+
+def test_winner_swings_ignore_case_and_single_rounds(spark, tmp_path):
+    votes = [("2022_legi_t1", "A", "ENS"), ("2022_legi_t2", "A", "UG"), ("2022_legi_t1", "B", "ENS"), ("2022_legi_t2", "B", "ens "),
+             ("2022_legi_t1", "C", "ENS"), ("2022_legi_t1", "D", None), ("2022_legi_t2", "D", "UG")]
+    folder = write_folder(spark, str(tmp_path), {
+        "general_results": [turnout(election, station, "Bron", 100, 50.0) for election, station, _ in votes],
+        "candidats_results": [candidate(election, station, "Alpha", label, 10, 100.0) for election, station, label in votes],
+    })
+    assert [tuple(r) for r in jobs.winner_swings(spark, folder).collect()] == [("2022_legi", "A", "Bron", "ENS", "UG")]
+
+
+def test_votes_reconcile_with_turnout(spark, tmp_path):
+    row = candidate("e", "A", "Alpha", "ENS", 30, 60.0)
+    folder = write_folder(spark, str(tmp_path), {
+        "general_results": [turnout("e", "A", "Bron", 100, 50.0) | {"exprimes": n} for n in (50, None, 48)] + [turnout("e", "B", "Bron", 9, 1.0)],
+        "candidats_results": [row, row, candidate("e", "A", "Beta", "UG", 20, 40.0), candidate("e", "C", "Beta", "UG", None, None)],
+    })
+    got = sorted((tuple(r) for r in jobs.reconcile_votes(spark, folder).collect()), key=lambda r: r[1])
+    assert got == [("e", "A", True, True, 50, 80, 30, 30), ("e", "B", True, False, None, None, None, None), ("e", "C", False, True, None, 0, 0, None)]
