@@ -20,7 +20,11 @@ from scrutin.llm.statistics import COUNTS, text_counts
 
 def discounts(counts: np.ndarray) -> np.ndarray:
     """What modified Kneser-Ney takes off counts of 0, 1, 2 and more, from how many counts are 1, 2, 3 and 4."""
-    n = np.bincount(np.minimum(counts, 5), minlength=6).astype(float)
+    return discounts_of(np.bincount(np.minimum(counts, 5), minlength=6).astype(float))
+
+
+def discounts_of(n: np.ndarray) -> np.ndarray:
+    """The same from ``n``, how many counts are 0, 1, 2, 3, 4 and more."""
     if not n[1:5].all():
         return np.array([0.0, 0.5, 0.5, 0.5])
     y = n[1] / (n[1] + 2 * n[2])

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrutin.llm.common import map_texts, text_bytes, text_blocks, written
-from scrutin.llm.perplexity import discounts, find
+from scrutin.llm.perplexity import discounts_of, find
 from scrutin.llm.words import ALNUM, windows, word_hashes
 
 SURE = 15.0  # a log-likelihood ratio that chance exceeds about once in ten thousand expressions
@@ -72,11 +72,18 @@ class Evidence:
         return float(sums[-1]) / len(weights), float((sums[size:] - sums[:-size]).max()) / PASSAGE
 
 
-def surprise(ordinary: np.ndarray, toxic: np.ndarray, totals: tuple[float, float]) -> np.ndarray:
+def surprise(totals: dict[str, float]) -> Column:
     """The log-likelihood ratio of an expression's counts against equal frequency under both labels."""
-    both = (ordinary + toxic) / max(sum(totals), 1)
-    terms = [n * np.log(np.maximum(n, 1e-9) / np.maximum(both * total, 1e-9)) for n, total in zip((ordinary, toxic), totals)]
-    return 2 * sum(terms)
+    both = (F.col("ordinary") + F.col("toxic")) / max(sum(totals.values()), 1)
+    terms = [F.col(n) * F.log(F.greatest(F.col(n), F.lit(1e-9)) / F.greatest(both * total, F.lit(1e-9))) for n, total in totals.items()]
+    return 2 * (terms[0] + terms[1])
+
+
+def frequencies(table: DataFrame) -> tuple[dict[str, np.ndarray], dict[str, float], float]:
+    """Of a table of expressions: how many have a count of 0, 1, ... 4 and more under each label, the sums of the counts, and that of kinds + 1."""
+    often = {n: [F.count_if(F.least(F.col(n), F.lit(5)) == k) for k in range(6)] for n in ("ordinary", "toxic")}
+    row = table.agg(*often["ordinary"], *often["toxic"], F.sum("ordinary"), F.sum("toxic"), F.sum(F.col("kinds") + 1)).first()
+    return {"ordinary": np.array(row[:6], float), "toxic": np.array(row[6:12], float)}, {"ordinary": float(row[12] or 0), "toxic": float(row[13] or 0)}, float(row[14] or 0)
 
 
 def fit_evidence(rows: DataFrame, least: int) -> Evidence:
@@ -86,44 +93,48 @@ def fit_evidence(rows: DataFrame, least: int) -> Evidence:
     different words it follows under either label; a pair's interpolates with its last
     word. An expression that is rare, or not surely more frequent under one label (by its
     log-likelihood ratio), leaves both models to the shared counts and is evidence for
-    neither. Repeated texts count once. The tables that reach the driver hold only
-    expressions seen that often in the rows, so their size is bounded by that of the rows.
+    neither. Repeated texts count once. Only expressions that are evidence, and the words
+    in them, reach the driver.
     """
     pairs = written(pair_counts(rows.dropDuplicates(["label", "text"])), "labelled-pairs")
     enough = F.col("ordinary") + F.col("toxic") >= least
     counts = [F.count("*").alias("kinds"), F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")]
     beginning = F.col("before") == int(BEGINNING)
-    columns = lambda table: {c: np.array(table[c].to_pylist(), np.int64) for c in table.column_names}
-    stems = columns(pairs.where(beginning & enough).withColumn("kinds", F.lit(1)).toArrow())
-    words = columns(pairs.where(~beginning).groupBy("word").agg(*counts).where(enough).toArrow())
-    pairs = columns(pairs.where(~beginning & enough & (F.col("before") != 0)).toArrow())
-    totals = {label: float(words[label].sum()) for label in ("ordinary", "toxic")}
-
-    def chances(table: dict) -> dict[str, np.ndarray]:
-        shared, found = (table["kinds"] + 1) / (table["kinds"] + 1).sum(), {}
+    stems = pairs.where(beginning & enough).withColumn("kinds", F.lit(1))
+    words = written(pairs.where(~beginning).groupBy("word").agg(*counts).where(enough), "labelled-words")
+    pairs = pairs.where(~beginning & enough & (F.col("before") != 0)).withColumn("kinds", F.lit(1))
+    of_stems, of_words, of_pairs = map(frequencies, (stems, words, pairs))
+    totals = of_words[1]
+    sure = surprise(totals) >= SURE
+    pairs = written(pairs.where(sure), "telling-pairs")
+    members = pairs.select(F.explode(F.array("before", "word")).alias("word")).distinct().withColumn("member", F.lit(True))
+    words = words.withColumn("sure", sure).join(members, "word", "left").where("sure or member").drop("member")
+    columns = lambda table: {c: table[c].to_numpy() for c in table.column_names}
+    stems, words, pairs = (columns(table.toArrow()) for table in (stems.where(sure), words, pairs))
+
+    def discounted(table: dict, often: dict, label: str) -> tuple[np.ndarray, float]:
+        off = discounts_of(often[label])
+        return table[label] - off[np.minimum(table[label], 3)], float(off @ [*often[label][:3], often[label][3:].sum()])
+
+    def chances(table: dict, often: dict, kinds: float) -> dict[str, np.ndarray]:
+        found = {}
         for label, total in totals.items():
-            off = np.minimum(table[label], discounts(table[label])[np.minimum(table[label], 3)])
-            found[label] = (table[label] - off + (off.sum() + 1) * shared) / (total + 1)
+            left, spare = discounted(table, often, label)
+            found[label] = (left + (spare + 1) * (table["kinds"] + 1) / max(kinds, 1)) / (total + 1)
         return found
 
-    def arrays(keys: np.ndarray, table: dict, chance: dict) -> tuple[np.ndarray, np.ndarray]:
-        sure = surprise(table["ordinary"], table["toxic"], (totals["ordinary"], totals["toxic"])) >= SURE
+    def arrays(keys: np.ndarray, chance: dict, sure: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(keys[sure])
         return keys[sure][order], np.log(chance["toxic"] / chance["ordinary"])[sure][order]
 
-    alone = chances(words)
+    alone = chances(words, of_words[0], of_words[2])
     order = np.argsort(words["word"])
-    together = {}
-    for label in totals:
-        n, off = pairs[label], np.minimum(pairs[label], discounts(pairs[label])[np.minimum(pairs[label], 3)])
-        before, known = find(words["word"][order], pairs["before"])
-        context = np.where(known, words[label][order][before], 0) if len(order) else n
-        last = alone[label][order][find(words["word"][order], pairs["word"])[0]] if len(order) else n
-        together[label] = (n - off) / (context + 1) + last / 2
+    before, last = (order[find(words["word"][order], pairs[c])[0]] if len(order) else order for c in ("before", "word"))
+    together = {n: discounted(pairs, of_pairs[0], n)[0] / (words[n][before] + 1) + alone[n][last] / 2 for n in totals}
     sequence = np.stack([pairs["before"], pairs["word"]], axis=1).view(np.uint64)
     keys = np.array([windows(pair, 2)[0] for pair in sequence], np.uint64)
     return Evidence(
-        arrays(stems["word"].view(np.uint64), stems, chances(stems)), arrays(words["word"].view(np.uint64), words, alone), arrays(keys, pairs, together)
+        arrays(stems["word"].view(np.uint64), chances(stems, of_stems[0], of_stems[2])), arrays(words["word"].view(np.uint64), alone, words["sure"]), arrays(keys, together)
     )
 
 
@@ -147,23 +158,21 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, taught: Column, key: str = "doc_id", text: str = "text", label: str = "toxic", max_documents: int = 10_000, least: int = 5
+    docs: DataFrame, labels: DataFrame, taught: Column, key: str = "doc_id", text: str = "text", label: str = "toxic", least: int = 5
 ) -> ToxicityModel:
     """Fit on labelled rows for which ``taught``, a condition on the key, holds.
 
-    Three quarters of them give the counts, at most about ``max_documents`` of each label,
-    chosen by the key's hash; the others calibrate the score, under the same bound. If a
-    label is missing, every text gets the share of toxic rows (one half without any rows).
+    Three quarters of them, chosen by the key's hash, give the counts; the others calibrate
+    the score, so both labels have their natural shares there. If a label is missing, every
+    text gets the share of toxic rows (one half without any rows).
     """
     known = labels.where(taught & F.col(label).isin(0, 1)).select(key, F.col(label).cast("int").alias("label"))
     sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     if len(sizes) < 2:
         none = np.zeros(0, np.uint64), np.zeros(0)
         return ToxicityModel(Evidence(none, none, none), (0.0, 0.0), {0: -20.0, 1: 20.0}.get(next(iter(sizes), None), 0.0))
-    place = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_000))
-    share = F.when(F.col("label") == 1, min(1, max_documents / sizes[1])).otherwise(min(1, max_documents / sizes[0]))
-    chosen = known.where(place < share * 1_000_000).withColumn("calibrates", F.pmod(F.xxhash64(F.col(key), F.lit("part")), F.lit(4)) == 0)
-    rows = docs.select(key, F.col(text).alias("text")).join(chosen, key)
+    chosen = known.withColumn("calibrates", F.pmod(F.xxhash64(F.col(key), F.lit("part")), F.lit(4)) == 0)
+    rows = written(docs.select(key, F.col(text).alias("text")).join(chosen, key).drop(key), "labelled-texts")
     evidence = fit_evidence(rows.where("not calibrates").select("text", "label"), least)
 
     def compute(batches: Iterator[list]) -> Iterator[list]:

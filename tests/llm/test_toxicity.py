@@ -31,3 +31,12 @@ def test_held_out_texts_are_told_apart(spark):
     for label, score in ((0, 0), (1, 1)):
         one = fit_toxicity(docs, labels.where(F.col("toxic") == label), F.lit(True))
         assert {round(r.score) for r in one.score(docs.limit(3), keep=["doc_id"]).collect()} == {score}
+
+
+def test_scores_follow_the_natural_share_of_toxic_texts(spark):
+    rude = F.when(F.col("id") < 6000, "blorg").otherwise("of")  # made up for the test
+    docs = spark.range(42_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("this is"), rude, F.lit("and that"), F.concat(F.lit("w"), "id")).alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") < 2000).cast("int").alias("toxic"))
+    scores = fit_toxicity(docs, labels, F.lit(True)).score(docs.where("doc_id in (1, 3000, 20000)"), keep=["doc_id"])
+    got = {r.doc_id: r.score for r in scores.collect()}
+    assert abs(got[1] - 1 / 3) < 0.05 and abs(got[3000] - 1 / 3) < 0.05 and got[20000] < 0.01
