@@ -111,7 +111,8 @@ def find_passages(
                     for at, key in zip(places.tolist(), names.view(np.int64).tolist()):
                         plain = plain or value.translate(PLAIN)
                         first, last = max(0, at + length - size), min(len(hashes), at + size) - 1
-                        rows.append({"at": at, "first": first, "key": key, "around": plain[starts[first] : ends[last]].decode("utf-8", "replace").split()})
+                        around = [w.decode("utf-8", "replace") for w in plain[starts[first] : ends[last]].split()]  # str.split would cut at no-break spaces too
+                        rows.append({"at": at, "first": first, "key": key, "around": around})
                 counts.append(len(hashes))
                 found.append(rows)
             yield [counts, found]

@@ -40,6 +40,15 @@ def test_matches_comparison_of_all_windows(spark):
     assert sorted(((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in got), key=key) == sorted(want, key=key)
 
 
+def test_other_white_space_is_part_of_words(spark):
+    items = [(1, "one two\u00a0three four five six"), (2, "ten nine eight seven six")]
+    docs = [(1, "so: one two\u00a0three four five six"), (2, "a\u00a0b c\u2028d\u3000e ten nine eight seven six\u0085x six"), (3, "a\u00a0b ten nine eight seven six"), (4, "one two three four five six")]
+    got = find_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), ["doc_id"], size=5)
+    found = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in got.collect()}
+    assert found == {d: plain(t, items, 5) for d, t in docs}
+    assert [found[d][1] for d in (1, 2, 3, 4)] == [5, 0, 5, 0]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
