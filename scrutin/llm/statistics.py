@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from scrutin.llm.words import windows, word_hashes
+from scrutin.llm.words import CASED, windows, word_hashes
 
 WHITE = b" \t\n\x0b\x0c\r"
 CONTINUED = bytes(range(0x80, 0xC0))  # bytes of a character after its first
@@ -27,10 +27,11 @@ def repeated_words(hashes: np.ndarray, size: int = 8) -> int:
     return int((np.cumsum(change) > 0).sum())
 
 
-def text_counts(text: bytes, cased: np.ndarray | None = None) -> tuple[int, ...]:
+def text_counts(text: bytes, hashes: np.ndarray | None = None) -> tuple[int, ...]:
     """The values named in COUNTS: words, code points in words, symbol characters, lines equal to an
-    earlier line (lines without a word aside), and words in repeated runs of eight."""
-    hashes = word_hashes(text)[0] if cased is None else cased
+    earlier line (lines without a word aside), and words in repeated runs of eight. Words are equal if
+    their ``hashes`` are, by default only in the same case."""
+    hashes = word_hashes(text, CASED)[0] if hashes is None else hashes
     lines = [line for line in text.split(b"\n") if line.strip(WHITE)]
     symbols = len(text) - len(text.translate(None, SYMBOLS))
     return len(hashes), len(text.translate(None, WHITE + CONTINUED)), symbols, len(lines) - len(set(lines)), repeated_words(hashes)

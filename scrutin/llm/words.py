@@ -8,8 +8,9 @@ CHUNK = 1 << 20  # bytes hashed at a time; a cut never splits a word
 ODD = 0x9E3779B97F4A7C15
 _lower = bytes(range(256)).lower()
 
-# a byte's code in a word (its lower-case value plus 1), or 0 where it separates words
+# a byte's code in a word (its lower-case value plus 1, so that ASCII case doesn't count), or 0 where it separates words
 SPACED = np.array([0 if b == 32 or 9 <= b <= 13 else _lower[b] + 1 for b in range(256)], np.uint16)
+CASED = np.array([0 if b == 32 or 9 <= b <= 13 else b + 1 for b in range(256)], np.uint16)  # tells upper from lower case
 ALNUM = np.array([_lower[b] + 1 if b > 127 or chr(b).isalnum() else 0 for b in range(256)], np.uint16)
 
 
@@ -33,7 +34,7 @@ def powers(base: int, n: int) -> np.ndarray:
 
 
 def word_hashes(text: bytes | None, codes: np.ndarray = SPACED, first: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, start, end) of every word of a text; equal words, ignoring ASCII case, have equal 64-bit hashes.
+    """(hash, start, end) of every word of a text; words with equal ``codes`` have equal 64-bit hashes.
 
     A word's hash is a polynomial over its bytes, read off running sums over the text. With
     ``first``, only so many bytes from the word's beginning count.

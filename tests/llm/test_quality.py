@@ -13,7 +13,7 @@ WORDS = "the of and to in is was for that with on as are by from at have this no
 
 def plain_counts(text):
     words = [w for w in text.replace("\n", " ").replace("\t", " ").split(" ") if w]
-    grams = [tuple(w.lower() for w in words[i : i + 8]) for i in range(len(words) - 7)]
+    grams = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
     often = Counter(grams)
     inside = {i + j for i, g in enumerate(grams) if often[g] > 1 for j in range(8)}
     lines = [line for line in text.split("\n") if line.strip(" \t")]
@@ -27,6 +27,12 @@ def test_counts_match_plain_python():
         assert text_counts(text.encode()) == plain_counts(text)
 
 
+def test_passages_in_other_case_are_not_repeated():
+    passage = "one two three four five six seven eight"
+    for text, repeated in ((f"{passage} {passage.upper()}", 0), (f"{passage}\n{passage}", 16)):
+        assert text_counts(text.encode())[-1] == plain_counts(text)[-1] == repeated
+
+
 def test_probabilities_of_all_next_bytes_sum_to_one():
     rng = random.Random(2)
     text = " ".join(rng.choices(WORDS, k=3000)).encode()
