@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrutin.llm import bpe, decontaminate, language_model, packing, perplexity, pii, rule_ensemble, simhash, toxicity, warc
-from scrutin.llm.common import fold
+from scrutin.llm import bpe, codebooks, decontaminate, filter_audit, language_model, minhash, packing, perplexity, pii, rule_ensemble, simhash, toxicity, warc
+from scrutin.llm.common import fold, written
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -96,3 +96,25 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language_model.fit_language_model(docs.where(~held_out))
     scored = model.score(docs, keep=["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def minhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of 2-word shingles and the smallest doc_id among those linked by a similarity of 0.8 or more."""
+    found = minhash.near_duplicates(table(spark, sf_dir, "documents"), shingle=2, percent=80)
+    return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"), (F.col("doc_id") == F.col("component")).alias("kept"))
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector as eight 4-bit codes of fitted codebooks, with its error and that of all vectors with its label."""
+    vectors = table(spark, sf_dir, "embeddings")
+    found = codebooks.fit_codebooks(vectors)
+    coded = written(found.encode(vectors, "embedding", ["vec_id", "label"]), "vector-codes")
+    of_label = coded.groupBy(F.col("label").alias("own")).agg(F.sum("error").alias("label_error"))
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("own"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(found.digest()).alias("codebooks_sha256")
+    )
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five document filters remove per source, in each of their 120 orders and at each step."""
+    return filter_audit.audit_filters(filter_audit.count_failures(spark, f"{sf_dir}/documents.parquet", table(spark, sf_dir, "labels")))
