@@ -213,6 +213,27 @@ def reload_late_votes(spark: SparkSession, source_dir: str, department="69", pat
     )
 
 
+def reload_all_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the country's first deliveries, then the late ones of all four sources; what each table gained and changed."""
+    from scrutin.plans.load import change_report, load_warehouse as run_load
+
+    store = _new_store(spark, "reload-all")
+    first = run_load(spark, RawSources.in_folder(source_dir), store, Scope.country())
+    second = run_load(spark, RawSources.in_folder(source_dir, late=True), store, Scope.country())
+    return change_report(spark, store, first, second)
+
+
+def load_jobseekers(spark: SparkSession, turnout: str, jobseekers: str) -> DataFrame:
+    """Load one job-seeker delivery, Parquet or ``.csv``, for all communes of a turnout delivery; the fact with its segments."""
+    from scrutin.plans.load import load_warehouse as run_load
+
+    store = _new_store(spark, "jobseekers")
+    run_load(spark, RawSources(turnout, jobseekers=jobseekers), store, Scope.country())
+    warehouse = store.current()
+    facts = warehouse.fact_jobseekers.join(warehouse.dim_jobseeker_segment, "segment_id")
+    return facts.select("code_commune", "annee", "trimestre", "categorie", "sexe", "tranche_age", "nb_demandeurs")
+
+
 def materialize_marts(spark: SparkSession, source_dir: str, department="69", pattern="^Lyon") -> DataFrame:
     """Load the warehouse, then store the seven marts in dependency order; rows per mart."""
     from scrutin.plans.load import load_warehouse as run_load, mart_counts, materialize_marts as run_marts
@@ -380,6 +401,12 @@ def top_correlations(spark: SparkSession, source_dir: str, department="69", patt
     return top(pearson_matrix(spark, source_dir, department, pattern), k)
 
 
+def correlation_report(spark: SparkSession, source_dir: str, department="69", pattern="^Lyon") -> DataFrame:
+    from scrutin.plans.analysis import correlation_report as report
+
+    return report(latest_years(spark, source_dir, department, pattern))
+
+
 def linear_trend(spark: SparkSession, source_dir: str, department="69", pattern="^Lyon") -> DataFrame:
     from scrutin.plans.analysis import linear_trend as trend
 

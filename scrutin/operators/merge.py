@@ -48,6 +48,17 @@ def upsert(target: DataFrame | None, batch: DataFrame, key: Sequence[str]) -> Da
     return batch.select(*target.columns).unionByName(kept)
 
 
+def count_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row: keys of ``after`` that ``before`` lacks (inserted), and common keys of which another value differs (changed).
+
+    NULL equals NULL and NaN equals NaN. Keys are unique and not NULL.
+    """
+    values = F.struct(*[c for c in after.columns if c not in key])
+    both = after.select(*key, values.alias("_new")).join(before.select(*key, values.alias("_old")), list(key), "left")
+    known = F.col("_old").isNotNull()
+    return both.agg(F.count_if(~known).alias("inserted"), F.count_if(known & ~F.col("_new").eqNullSafe(F.col("_old"))).alias("changed"))
+
+
 def update_members(
     target: DataFrame | None, members: DataFrame, natural_key: Sequence[str], id_column: str
 ) -> DataFrame:

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scrutin.functions.numeric import display_label
 from scrutin.operators.ranking import average_rank
 from scrutin.operators.relational import complete_cases, top_distinct, top_k, value_counts
 
@@ -35,6 +36,25 @@ TREND_FITS = {
     "delinq_cambriolages_taux": "chomage_abc_total",
 }
 TREND_Y = "taux_participation"
+# Readable names of the columns in reports.
+DISPLAY_LABELS = {
+    "taux_participation": "Taux participation",
+    "taux_abstention": "Taux abstention",
+    "taux_exprimes_sur_votants": "Taux exprimés/votants",
+    "winner_ratio_exprimes": "Score du gagnant (%)",
+    "margin_ratio_exprimes": "Marge victoire (%)",
+    "delinq_cambriolages_taux": "Cambriolages (taux ‰)",
+    "delinq_cambriolages_nombre": "Cambriolages (nb)",
+    "delinq_vols_vehicule_taux": "Vols véhicule (taux ‰)",
+    "delinq_vols_vehicule_nombre": "Vols véhicule (nb)",
+    "delinq_stupefiants_taux": "Stupéfiants (taux ‰)",
+    "delinq_stupefiants_nombre": "Stupéfiants (nb)",
+    "delinq_violences_sexuelles_taux": "Violences sexuelles (taux ‰)",
+    "delinq_violences_sexuelles_nombre": "Violences sexuelles (nb)",
+    "chomage_abc_total": "Chômage total (cat. ABC)",
+    "chomage_abc_moins25": "Chômage < 25 ans",
+    "chomage_abc_50plus": "Chômage 50 ans+",
+}
 PROFILE_COLUMNS = BEHAVIOUR + ["chomage_abc_total", "delinq_cambriolages_taux"]
 
 
@@ -109,6 +129,16 @@ def top_correlations(matrix: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("rank", "behaviour", "context", "r")
 
 
+def correlation_report(latest: DataFrame) -> DataFrame:
+    """Pearson and Spearman coefficients side by side under readable names, ranked by the magnitude of Pearson's."""
+    cell = ["behaviour", "context"]
+    both = pearson_matrix(latest).join(spearman_matrix(latest).select(*cell, "rho"), cell)
+    order = Window.orderBy(F.abs("r").desc_nulls_last(), *cell)  # over one row per pair of columns
+    rank = F.when(F.col("r").isNotNull(), F.row_number().over(order))
+    names = [display_label(c, DISPLAY_LABELS).alias(c) for c in cell]
+    return both.select(*names, F.col("r").alias("pearson"), F.col("rho").alias("spearman"), rank.alias("rank"))
+
+
 def _fit(df: DataFrame, x: str, y: str) -> DataFrame:
     var_x = F.var_pop(x)
     slope = F.when(var_x != 0, F.covar_pop(x, y) / var_x)

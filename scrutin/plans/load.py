@@ -11,11 +11,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from scrutin.plans import marts as M
 from scrutin.plans.staging import Scope, StagedSources, jobseeker_count_quarantine, read_sources, stage_all
-from scrutin.plans.warehouse import Warehouse, build_warehouse
+from scrutin.plans.warehouse import Warehouse, build_batch
 from scrutin.schemas import WAREHOUSE_TABLES
 from scrutin.session import materialize, run_concurrently
 from scrutin.sources.readers import RawSources
@@ -25,12 +26,6 @@ TABLE_COUNT_SCHEMA = StructType([StructField("table_name", StringType()), Struct
 MART_COUNT_SCHEMA = StructType([StructField("mart_name", StringType()), StructField("row_count", LongType())])
 STAGED_COUNT_SCHEMA = StructType([StructField("source", StringType()), StructField("rows", LongType())])
 
-# Warehouse tables that only one optional source feeds; a load without it leaves them as stored.
-SOURCE_TABLES = {
-    "candidates": ("dim_candidate", "fact_votes"),
-    "crime": ("dim_crime_indicator", "fact_crime"),
-    "jobseekers": ("dim_jobseeker_segment", "fact_jobseekers"),
-}
 
 
 @dataclass
@@ -72,9 +67,8 @@ def load_warehouse(
         store.quarantine("demandeurs_emploi").write(
             jobseeker_count_quarantine(raw["jobseekers"], staged.turnout, scope), "quarantine"
         )
-    warehouse = build_warehouse(spark, staged, store.stored(), keep=materialize, workers=4)
-    skipped = [t for source, tables in SOURCE_TABLES.items() if getattr(staged, source) is None for t in tables]
-    snapshot, table_rows = store.publish(warehouse.tables(), unchanged=skipped)
+    dimensions, batches = build_batch(staged, store.stored(), keep=materialize, workers=4)
+    snapshot, table_rows = store.publish(dimensions, batches)
     return LoadResult(snapshot, staged_rows, table_rows)
 
 
@@ -82,6 +76,19 @@ def table_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame([(t, int(counts[t])) for t in WAREHOUSE_TABLES], TABLE_COUNT_SCHEMA)
 
 
+CHANGE_SCHEMA = "table_name string, rows_before bigint, inserted bigint, changed bigint, rows_after bigint, total bigint"
+# The measure of each fact that a change report adds up.
+TOTALS = {"fact_turnout": "inscrits", "fact_votes": "voix", "fact_crime": "nombre", "fact_jobseekers": "nb_demandeurs"}
+
+
+def change_report(spark: SparkSession, store: WarehouseStore, before: LoadResult, after: LoadResult) -> DataFrame:
+    """What each warehouse table gained and changed between two loads, with the total of each fact's measure after both."""
+    changes, warehouse = store.changes(before.snapshot, after.snapshot), store.version(after.snapshot).tables()
+    sums = run_concurrently({t: (lambda t=t, c=c: warehouse[t].agg(F.sum(c)).first()[0]) for t, c in TOTALS.items()})
+    rows = [(t, before.table_rows[t], *changes[t], after.table_rows[t], sums.get(t)) for t in WAREHOUSE_TABLES]
+    return spark.createDataFrame(rows, CHANGE_SCHEMA)
+
+
 MART_ORDER = (
     "mart_turnout", "mart_winner", "mart_features", "mart_crime", "mart_enriched", "mart_unemployment", "mart_final"
 )

@@ -28,6 +28,7 @@ from scrutin.session import run_concurrently
 from scrutin.schemas import (
     CANDIDATE_ATTRIBUTES,
     CRIME_ATTRIBUTES,
+    FACT_KEYS,
     STATION_ATTRIBUTES,
     TURNOUT_COUNTS,
     TURNOUT_RATIOS,
@@ -141,11 +142,6 @@ def turnout_batch(staged_turnout: DataFrame, elections: DataFrame, stations: Dat
     return _typed(keyed, "fact_turnout")
 
 
-def fact_turnout(staged_turnout: DataFrame, elections: DataFrame, stations: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Upsert the merged turnout of the batch: its keys take the batch's values."""
-    return upsert(stored, turnout_batch(staged_turnout, elections, stations), ["election_id", "bureau_id"])
-
-
 def merged_votes(staged_candidates: DataFrame) -> DataFrame:
     """Votes summed (NULL as 0) and position and shares maximized per election, station and key."""
     return merge_votes(
@@ -166,14 +162,6 @@ def votes_batch(
     return _typed(keyed, "fact_votes")
 
 
-def fact_votes(
-    staged_candidates: DataFrame, elections: DataFrame, stations: DataFrame, candidates: DataFrame, stored: DataFrame | None = None
-) -> DataFrame:
-    """Upsert merged votes; a reloaded key's votes replace, never add to, the stored ones."""
-    batch = votes_batch(staged_candidates, elections, stations, candidates)
-    return upsert(stored, batch, ["election_id", "bureau_id", "candidate_id"])
-
-
 # ---------------------------------------------------------------- crime
 
 
@@ -191,10 +179,6 @@ def crime_batch(staged_crime: DataFrame, indicators: DataFrame) -> DataFrame:
     return _typed(lookup_keys(merged, indicators, "indicateur", "indicateur_id"), "fact_crime")
 
 
-def fact_crime(staged_crime: DataFrame, indicators: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    return upsert(stored, crime_batch(staged_crime, indicators), ["indicateur_id", "code_commune", "annee"])
-
-
 # ---------------------------------------------------------------- job seekers
 
 SEGMENT_KEY = ["categorie", "sexe", "tranche_age"]
@@ -210,30 +194,23 @@ def jobseekers_batch(staged_jobseekers: DataFrame, segments: DataFrame) -> DataF
     return _typed(lookup_keys(merged, segments, SEGMENT_KEY, "segment_id"), "fact_jobseekers")
 
 
-def fact_jobseekers(staged_jobseekers: DataFrame, segments: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    return upsert(stored, jobseekers_batch(staged_jobseekers, segments), ["code_commune", "annee", "trimestre", "segment_id"])
-
-
 # ---------------------------------------------------------------- all tables
 
 
-def build_warehouse(
-    spark: SparkSession,
+def build_batch(
     staged: StagedSources,
     stored: StoredWarehouse | None = None,
     keep: Callable[[DataFrame], DataFrame] | None = None,
     workers: int = 1,
-) -> Warehouse:
-    """Apply one staged batch to the stored warehouse; skipped sources leave their tables as stored.
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """What one staged batch gives: whole new dimensions, and the facts of the batch alone.
 
-    Without a stored version the batch is a first load into an empty warehouse.
-    ``keep`` materializes each new dimension before the facts look ids up in it,
-    so a dimension is computed once however many facts read it; the
-    dimensions are independent and are built ``workers`` at a time.
+    Tables of skipped sources are absent. ``keep`` materializes each new dimension
+    before the facts look ids up in it, so a dimension is computed once however
+    many facts read it; the dimensions are independent and are built ``workers`` at a time.
     """
     stored = stored or StoredWarehouse()
     keep = keep or (lambda df: df)
-    empty = Warehouse.empty(spark)
     tasks = {
         "dim_election": lambda: keep(dim_election(staged.turnout, stored.dim_election)),
         "dim_station": lambda: keep(dim_station(staged.turnout, stored.dim_station)),
@@ -243,38 +220,34 @@ def build_warehouse(
     if staged.crime is not None:
         tasks["dim_crime_indicator"] = lambda: keep(dim_crime_indicator(staged.crime, stored.dim_crime_indicator))
     if staged.jobseekers is not None:
-        tasks["dim_jobseeker_segment"] = lambda: keep(
-            dim_jobseeker_segment(staged.jobseekers, stored.dim_jobseeker_segment)
-        )
+        tasks["dim_jobseeker_segment"] = lambda: keep(dim_jobseeker_segment(staged.jobseekers, stored.dim_jobseeker_segment))
     dims = run_concurrently(tasks, workers)
     elections, stations = dims["dim_election"], dims["dim_station"]
-    turnout = fact_turnout(staged.turnout, elections, stations, stored.fact_turnout)
+    facts = {"fact_turnout": turnout_batch(staged.turnout, elections, stations)}
     if staged.candidates is not None:
-        candidates = dims["dim_candidate"]
-        votes = fact_votes(staged.candidates, elections, stations, candidates, stored.fact_votes)
-    else:
-        candidates = stored.dim_candidate or empty.dim_candidate
-        votes = stored.fact_votes or empty.fact_votes
+        facts["fact_votes"] = votes_batch(staged.candidates, elections, stations, dims["dim_candidate"])
     if staged.crime is not None:
-        indicators = dims["dim_crime_indicator"]
-        crime = fact_crime(staged.crime, indicators, stored.fact_crime)
-    else:
-        indicators = stored.dim_crime_indicator or empty.dim_crime_indicator
-        crime = stored.fact_crime or empty.fact_crime
+        facts["fact_crime"] = crime_batch(staged.crime, dims["dim_crime_indicator"])
     if staged.jobseekers is not None:
-        segments = dims["dim_jobseeker_segment"]
-        jobseekers = fact_jobseekers(staged.jobseekers, segments, stored.fact_jobseekers)
-    else:
-        segments = stored.dim_jobseeker_segment or empty.dim_jobseeker_segment
-        jobseekers = stored.fact_jobseekers or empty.fact_jobseekers
-    return Warehouse(
-        dim_election=elections,
-        dim_station=stations,
-        dim_candidate=candidates,
-        fact_turnout=turnout,
-        fact_votes=votes,
-        dim_crime_indicator=indicators,
-        fact_crime=crime,
-        dim_jobseeker_segment=segments,
-        fact_jobseekers=jobseekers,
-    )
+        facts["fact_jobseekers"] = jobseekers_batch(staged.jobseekers, dims["dim_jobseeker_segment"])
+    return dims, facts
+
+
+def build_warehouse(
+    spark: SparkSession,
+    staged: StagedSources,
+    stored: StoredWarehouse | None = None,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+    workers: int = 1,
+) -> Warehouse:
+    """Apply one staged batch to the stored warehouse; skipped sources leave their tables as stored.
+
+    Facts of the batch's keys take its values and are never added to them. Without a
+    stored version the batch is a first load into an empty warehouse.
+    """
+    dims, facts = build_batch(staged, stored, keep, workers)
+    tables = Warehouse.empty(spark).tables()
+    old = {f.name: getattr(stored, f.name) for f in fields(StoredWarehouse)} if stored else {}
+    tables |= {name: df for name, df in old.items() if df is not None}
+    merged = {name: upsert(old.get(name), batch, FACT_KEYS[name][0]) for name, batch in facts.items()}
+    return Warehouse(**(tables | dims | merged))

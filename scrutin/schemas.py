@@ -164,3 +164,6 @@ FACT_KEYS = {
         ("code_commune", "annee", "trimestre", "segment_id"), {"segment_id": "dim_jobseeker_segment"}
     ),
 }
+
+# Facts are stored by election or year, so that a load rewrites only those that it delivers.
+FACT_PARTITIONS = {"fact_turnout": "election_id", "fact_votes": "election_id", "fact_crime": "annee", "fact_jobseekers": "annee"}

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from scrutin.functions.text import pad_literal
 from scrutin.operators.relational import rename_columns
+from scrutin.sources.csv_records import csv_records, parse_records
 
 # Text that CSV readers conventionally treat as missing; Spark's reader keeps
 # most of these as text, so they are nulled after the read.
@@ -78,17 +79,22 @@ def scan_csv(
     infer_types: bool = False,
     rename: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Read a delimited file with a header.
+    """Read delimited files with a header; quoted values may hold separators, quotes and line breaks.
 
-    Without ``infer_types`` every column is text. The usual missing-value
+    Without ``infer_types`` every column is text, and large files are read in
+    parallel blocks; types are inferred with one task per file. The usual missing-value
     tokens (``NA``, ``N/A``, ``null`` ...) become NULL in text columns.
     ``columns`` keeps the named columns (by header), and ``rename`` maps headers
-    to canonical names.
+    to canonical names. A named column without a header is an error.
     """
-    reader = spark.read.option("header", True).option("sep", sep).option("escape", '"').option("quote", '"')
     if infer_types:
-        reader = reader.option("inferSchema", True)
-    df = reader.csv(path)
+        options = {"header": True, "sep": sep, "escape": '"', "quote": '"', "multiLine": True, "inferSchema": True}
+        df = spark.read.options(**options).csv(path)
+    else:
+        df = parse_records(csv_records(spark, path), sep)
+    missing = [c for c in columns or () if c not in df.columns]
+    if missing:
+        raise ValueError(f"headers missing from {path}: {missing}")
     if columns:
         df = df.select(*[F.col(f"`{c}`") for c in columns])
     text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
@@ -123,8 +129,8 @@ class RawSources:
         names = {
             "turnout": f"general_results{suffix}",
             "candidates": f"candidats_results{suffix}",
-            "crime": "delinquance",
-            "jobseekers": "inscrits_chomage",
+            "crime": f"delinquance{suffix}",
+            "jobseekers": f"inscrits_chomage{suffix}",
         }
         wanted = set(only) if only is not None else set(names)
         return RawSources(**{k: (f"{folder}/{v}.parquet" if k in wanted else None) for k, v in names.items()})

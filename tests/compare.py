@@ -9,7 +9,7 @@ import pandas as pd
 
 RAW_TABLES = (
     "general_results", "candidats_results", "delinquance", "inscrits_chomage",
-    "general_results_late", "candidats_results_late",
+    "general_results_late", "candidats_results_late", "delinquance_late", "inscrits_chomage_late",
 )
 
 

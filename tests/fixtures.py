@@ -14,6 +14,8 @@ SCHEMAS = {
     "inscrits_chomage": JOBSEEKER_SCHEMA,
     "general_results_late": TURNOUT_SCHEMA,
     "candidats_results_late": CANDIDATE_SCHEMA,
+    "delinquance_late": CRIME_SCHEMA,
+    "inscrits_chomage_late": JOBSEEKER_SCHEMA,
 }
 
 

@@ -39,3 +39,20 @@ def test_latest_years_null_takes_a_slot(spark):
     assert sorted(r.annee for r in latest_years(df).collect()) == [2021, 2022, 2024]
     with_null = df.unionByName(spark.createDataFrame([(None,)], "annee int"))
     assert sorted(r.annee for r in latest_years(with_null).collect()) == [2022, 2024]
+
+
+def test_correlation_report_ranks_the_cells_of_both_matrices(spark, sf001):
+    from scrutin import jobs
+    from scrutin.plans.analysis import DISPLAY_LABELS
+    from scrutin.plans.reference_sql import CORRELATION_REPORT_SQL
+    from tests.compare import duckdb_frame
+
+    got = {(r.behaviour, r.context): r for r in jobs.correlation_report(spark, sf001).collect()}
+    want = duckdb_frame(sf001, CORRELATION_REPORT_SQL)
+    assert len(got) == len(want) == 55
+    for behaviour, context, pearson, spearman in want.itertuples(index=False):
+        row = got[DISPLAY_LABELS[behaviour], DISPLAY_LABELS[context]]
+        assert row.pearson == pytest.approx(pearson) and row.spearman == pytest.approx(spearman)
+    ranked = sorted(got.values(), key=lambda r: r.rank)
+    assert [r.rank for r in ranked] == list(range(1, 56))
+    assert all(abs(a.pearson) >= abs(b.pearson) for a, b in zip(ranked, ranked[1:]))

@@ -3,14 +3,14 @@
 import pytest
 
 from scrutin import jobs
-from scrutin.plans.load import load_warehouse
+from scrutin.plans.load import change_report, load_warehouse
 from scrutin.plans.marts import mart_winner
 from scrutin.plans.staging import Scope
 from scrutin.schemas import JOBSEEKER_CSV_HEADERS
 from scrutin.session import new_run_folder
 from scrutin.sources.readers import RawSources
 from scrutin.sources.store import WarehouseStore
-from tests.fixtures import GOLDEN, SECOND_BATCH, candidate, jobseekers, turnout, write_folder
+from tests.fixtures import GOLDEN, SECOND_BATCH, candidate, crime, jobseekers, turnout, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +104,39 @@ def test_turnout_reload_keeps_the_files_of_other_sources(spark, golden):
     assert result.table_rows["fact_votes"] == store.current().fact_votes.count() == 6
 
 
+def test_load_rewrites_only_the_elections_it_delivers(spark, golden, tmp_path):
+    store = _store(spark)
+    load_warehouse(spark, RawSources.in_folder(golden), store)
+    first = store.current_folders()["fact_turnout"]
+    elections = {r.id_election: str(r.election_id) for r in store.current().dim_election.collect()}
+    late = write_folder(spark, str(tmp_path), {"general_results": [turnout("2024_legi_t2", "A", "Lyon", 1001, 70.5)]})
+    result = load_warehouse(spark, RawSources.in_folder(late, only=["turnout"]), store)
+    second = store.current_folders()["fact_turnout"]
+    assert {part for part in second if second[part] != first[part]} == {elections["2024_legi_t2"]}
+    assert result.table_rows["fact_turnout"] == store.current().fact_turnout.count() == 4
+
+
+def test_change_report_counts_new_and_changed_keys(spark, golden, tmp_path):
+    # made-up late delivery: one changed and one new station, a withdrawn crime figure, a new unit, a new quarter
+    late = write_folder(spark, str(tmp_path), {
+        "general_results_late": [turnout("2022_legi_t1", "A", "Lyon", 1000, 61.5), turnout("2022_legi_t1", "B", "LYON", None, 50.0),
+                                 turnout("2022_legi_t1", "E", "Lyon", 10, 50.0)],
+        "candidats_results_late": [candidate("2022_legi_t1", "E", "Omega", "UG", 5, 100.0)],
+        "delinquance_late": [crime(2021, "Cambriolages de logement", None, None) | {"unite_de_compte": "new"}],
+        "inscrits_chomage_late": [jobseekers("2025-T1", "ABC", "Total", "Total", "7")],
+    })
+    store, scope = _store(spark), Scope()
+    loads = [load_warehouse(spark, RawSources.in_folder(golden), store, scope)]
+    loads += [load_warehouse(spark, RawSources.in_folder(late, late=True), store, scope) for _ in range(2)]
+    report = lambda a, b: {r.table_name: tuple(r)[1:] for r in change_report(spark, store, loads[a], loads[b]).collect()}
+    got = report(0, 1)
+    assert got["dim_station"] == (2, 1, 0, 3, None) and got["dim_candidate"] == (3, 1, 0, 4, None)
+    assert got["fact_turnout"] == (4, 1, 1, 5, 1000 + 10 + 1000 + 800)
+    assert got["fact_votes"][:4] == (6, 1, 0, 7) and got["fact_jobseekers"][:4] == (4, 1, 0, 5)
+    assert got["dim_crime_indicator"][1:3] == (0, 1) and got["fact_crime"][1:3] == (0, 1)
+    assert all(row[1:3] == (0, 0) for row in report(1, 2).values())
+
+
 def test_csv_delivery_loads_like_parquet(spark, golden, tmp_path):
     headers = {column: header for header, column in JOBSEEKER_CSV_HEADERS.items()}
     rows = spark.read.parquet(f"{golden}/inscrits_chomage.parquet").select(*headers).withColumnsRenamed(headers)
