@@ -531,6 +531,26 @@ def feature_importances(spark: SparkSession, source_dir: str, department="69", p
     return importances(spark, forest, features)
 
 
+def train_models(spark: SparkSession, source_dir: str, department="69", pattern="^Lyon", model_folder: str | None = None) -> DataFrame:
+    """Compare the classifiers, evaluate the forest and keep it under ``model_folder`` (by default a new work folder)."""
+    from scrutin.ml.classify import train_models as train, training_report
+    from scrutin.ml.features import stratified_folds as folds, stratified_split as split
+    from scrutin.ml.model_store import ForestStore
+    from scrutin.session import new_run_folder
+
+    prepared, features, classes = _classifier_inputs(spark, source_dir, department, pattern)
+    result = train(spark, prepared, folds(prepared), split(prepared), features, classes)
+    ForestStore(spark, model_folder or new_run_folder(spark, "forests")).keep(result.forest, features, classes)
+    return training_report(result)
+
+
+def forecast_latest_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest year's winning label at every station of the country, forecast from earlier years."""
+    from scrutin.ml.forecast import forecast_latest_year as forecast
+
+    return forecast(materialize(mart_final_country(spark, source_dir)))
+
+
 # ---------------------------------------------------------------- clustering
 
 

@@ -1,7 +1,8 @@
 """Classifiers of the winning label, their cross-validation and reports.
 
-Models are MLlib estimators fitted on the executors. Only fitted models and
-small summaries (fold accuracies, importances) reach the driver.
+Forests and logistic regressions are MLlib estimators fitted on the executors;
+boosted trees of all folds are grown together (``scrutin.ml.boosting``). Only fitted
+models and small summaries (fold accuracies, importances) reach the driver.
 """
 
 from __future__ import annotations
@@ -10,13 +11,17 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, OneVsRest, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+from scrutin.functions.numeric import display_label
+from scrutin.ml.boosting import fit_boosted_trees
 from scrutin.ml.features import KEY, SEED, TARGET, population_stats, standardize_with
+from scrutin.plans.analysis import DISPLAY_LABELS
+from scrutin.session import materialize
 
 VECTOR = "features"
 
@@ -44,20 +49,10 @@ def fit_random_forest(train: DataFrame, features: Sequence[str], trees: int = FO
     return forest.fit(assemble(train, features))
 
 
-def fit_gradient_boosting(
-    train: DataFrame, features: Sequence[str], stages: int = BOOSTING_STAGES, seed: int = SEED, parallelism: int = 8
-) -> Model:
-    """One boosted ensemble of depth-3 trees per class, the class with the largest margin wins.
-
-    MLlib boosts binary labels only, so the classes are handled one against the
-    rest; the ensembles are fitted concurrently.
-    """
-    booster = GBTClassifier(
-        featuresCol=VECTOR, labelCol="label", maxIter=stages, maxDepth=BOOSTING_DEPTH, stepSize=BOOSTING_STEP, seed=seed
-    )
-    return OneVsRest(classifier=booster, featuresCol=VECTOR, labelCol="label", parallelism=parallelism).fit(
-        assemble(train, features)
-    )
+def boosted_predictions(rows: DataFrame, features: Sequence[str], classes: DataFrame, held: str, models: int = 1) -> DataFrame:
+    """Predictions for the rows that a model did not see: those whose column ``held`` names it, from 0 to ``models`` - 1."""
+    fitted = fit_boosted_trees(rows, features, held, models, BOOSTING_STAGES, BOOSTING_DEPTH, BOOSTING_STEP)
+    return decode(fitted.predict(rows.where(F.col(held) >= 0), [*KEY, TARGET, held], held), classes, held)
 
 
 class StandardizedModel:
@@ -87,19 +82,26 @@ def fit_logistic_regression(train: DataFrame, features: Sequence[str], c: float
 
 FITTERS: dict[str, Callable[[DataFrame, Sequence[str]], object]] = {
     "random_forest": fit_random_forest,
-    "gradient_boosting": fit_gradient_boosting,
     "logistic_regression": fit_logistic_regression,
 }
 
 
+BOOSTING = "gradient_boosting"
+
+
+def decode(scored: DataFrame, classes: DataFrame, *keep: str) -> DataFrame:
+    """Class names in place of the numbers in column ``prediction``."""
+    decoded = classes.select(F.col("label").cast("double").alias("prediction"), F.col(TARGET).alias("predicted"))
+    return scored.join(F.broadcast(decoded), "prediction", "left").select(*KEY, TARGET, *keep, "predicted")
+
+
 def predict(model, rows: DataFrame, features: Sequence[str], classes: DataFrame) -> DataFrame:
     """Predicted class name for each row, decoded through the label table."""
     if isinstance(model, StandardizedModel):
         scored = model.transform(rows)
     else:
         scored = model.transform(assemble(rows, features))
-    decoded = classes.select(F.col("label").cast("double").alias("prediction"), F.col(TARGET).alias("predicted"))
-    return scored.join(F.broadcast(decoded), "prediction", "left").select(*KEY, TARGET, "predicted")
+    return decode(scored, classes)
 
 
 def holdout_predictions(
@@ -107,6 +109,9 @@ def holdout_predictions(
 ) -> DataFrame:
     """Fit one classifier on the training rows and predict the test rows."""
     marked = prepared.join(split.select(*KEY, "is_test"), KEY, "inner")
+    if name == BOOSTING:
+        rows = materialize(marked.withColumn("held", F.when(F.col("is_test"), 0).otherwise(-1)))
+        return boosted_predictions(rows, features, classes, "held").drop("held")
     train = marked.where(~F.col("is_test"))
     test = marked.where(F.col("is_test"))
     model = FITTERS[name](train, features)
@@ -133,18 +138,22 @@ def cross_validate(
     concurrency: int = 3,
 ) -> DataFrame:
     """Accuracy of each model on each fold, trained on the other folds (same folds for all models)."""
-    marked = prepared.join(folds.select(*KEY, "fold"), KEY, "inner").cache()
+    marked = materialize(prepared.join(folds.select(*KEY, "fold"), KEY, "inner"))
     fold_ids = sorted(r[0] for r in marked.select("fold").distinct().collect())
 
     def run(task):
         name, f = task
+        if name == BOOSTING:
+            predicted = boosted_predictions(marked, features, classes, "fold", max(fold_ids) + 1)
+            right = F.avg((F.col(TARGET) == F.col("predicted")).cast("double"))
+            return [(name, int(r[0]), float(r[1])) for r in predicted.groupBy("fold").agg(right).collect()]
         model = FITTERS[name](marked.where(F.col("fold") != f), features)
-        return (name, int(f), accuracy(predict(model, marked.where(F.col("fold") == f), features, classes)))
+        return [(name, int(f), accuracy(predict(model, marked.where(F.col("fold") == f), features, classes)))]
 
-    tasks = [(m, f) for m in (models or tuple(FITTERS)) for f in fold_ids]
+    names = models or (BOOSTING, *FITTERS)
+    tasks = [(m, f) for m in names for f in (fold_ids[:1] if m == BOOSTING else fold_ids)]
     with ThreadPoolExecutor(max_workers=concurrency) as pool:
-        results = list(pool.map(run, tasks))
-    marked.unpersist()
+        results = [row for rows in pool.map(run, tasks) for row in rows]
     return spark.createDataFrame(results, CV_SCHEMA)
 
 
@@ -260,3 +269,17 @@ def train_models(
         scores, summary, predictions, classification_report(predictions),
         feature_importances(spark, forest, features), forest,
     )
+
+
+def training_report(result: TrainingResult) -> DataFrame:
+    """One training run as rows (part, name, metric, value), features under their readable names."""
+    cells = lambda *names: F.inline(F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value")) for n in names]))
+    row = lambda df, part, name, *metrics: df.select(F.lit(part).alias("part"), name.alias("name"), cells(*metrics))
+    report = result.report.withColumnRenamed("precision", "accuracy").where("class_name = 'accuracy'")
+    per_class = result.report.where(~F.col("class_name").isin("accuracy", "macro avg", "weighted avg"))
+    return (
+        row(result.summary, "cross_validation", F.col("model"), "mean", "std")
+        .unionByName(row(per_class, "hold_out", F.col("class_name"), "precision", "recall", "f1", "support"))
+        .unionByName(row(report, "hold_out", F.lit("accuracy"), "accuracy"))
+        .unionByName(row(result.importances, "importance", display_label("feature", DISPLAY_LABELS), "importance"))
+    )

@@ -10,8 +10,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import Row
 
+from scrutin import jobs
 from scrutin.ml import classify as C
 from scrutin.ml import cluster as K
+from scrutin.ml.boosting import fit_boosted_trees
 from scrutin.ml.features import (
     CLASSIFIER_FEATURES,
     CLUSTER_FEATURES,
@@ -22,6 +24,9 @@ from scrutin.ml.features import (
     stratified_folds,
     stratified_split,
 )
+from scrutin.ml.forecast import forecast_latest_year
+from scrutin.ml.model_store import ForestStore
+from scrutin.plans.analysis import BEHAVIOUR, CONTEXT
 
 BLOBS = {"AAA": 0.0, "BBB": 10.0, "CCC": 20.0, "DDD": 30.0}
 
@@ -106,13 +111,64 @@ def test_classifiers_recover_blobs(spark, prepared, name):
     assert C.accuracy(preds) >= 0.95
 
 
-def test_boosting_recovers_blobs(spark, prepared):
-    classes = encode_labels(prepared)
-    split = stratified_split(prepared)
-    marked = prepared.join(split.select("id_election", "id_brut_miom", "is_test"), ["id_election", "id_brut_miom"])
-    model = C.fit_gradient_boosting(marked.where("not is_test"), CLASSIFIER_FEATURES, stages=10)
-    preds = C.predict(model, marked.where("is_test"), CLASSIFIER_FEATURES, classes)
-    assert C.accuracy(preds) >= 0.95
+def test_boosting_recovers_blobs(spark, prepared, monkeypatch):
+    monkeypatch.setattr(C, "BOOSTING_STAGES", 10)
+    preds = C.holdout_predictions("gradient_boosting", prepared, stratified_split(prepared), CLASSIFIER_FEATURES, encode_labels(prepared))
+    assert preds.count() == 40 and C.accuracy(preds) >= 0.95
+
+
+def test_boosting_stage_matches_plain_trees(spark):
+    """One stage of one class against regression stumps fitted by hand, for two models with different held rows."""
+    rng = random.Random(2)
+    rows = [(float(rng.randint(0, 9)), float(rng.randint(0, 9)), float(rng.random() < 0.4), i % 3 - 1) for i in range(90)]
+    model = fit_boosted_trees(spark.createDataFrame(rows, "x double, y double, label double, held int"), ["x", "y"], "held", 2, stages=1, depth=1, step=1.0)
+    for m in range(2):
+        seen = [r for r in rows if r[3] != m]
+        share = sum(r[2] for r in seen) / len(seen)
+
+        def loss(f, cut):
+            sides = [[r[2] - share for r in seen if (r[f] > cut) == side] for side in (False, True)]
+            return sum(sum((v - sum(s) / len(s)) ** 2 for v in s) for s in sides if s)
+
+        best = min(loss(f, cut) for f in (0, 1) for cut in range(9))
+        f = int(model.stages[0].features[0][m, 1, 0])
+        cut = model.edges[f][model.stages[0].cuts[0][m, 1, 0]]
+        assert loss(f, cut) == pytest.approx(best)
+        right = [r[2] - share for r in seen if r[f] > cut]
+        leaf = sum(right) / sum(abs(v) * (1 - abs(v)) for v in right) / 2
+        assert model.stages[0].leaves[m, 1, 1] == pytest.approx(leaf)
+
+
+def test_models_beat_the_largest_class_on_election_rows(spark, sf001, monkeypatch):
+    monkeypatch.setattr(C, "BOOSTING_STAGES", 15)
+    rows = jobs.prepare_features(spark, sf001)
+    split, classes = stratified_split(rows), encode_labels(rows)
+    for name in ("random_forest", "gradient_boosting", "logistic_regression"):
+        preds = C.holdout_predictions(name, rows, split, CLASSIFIER_FEATURES, classes).cache()
+        largest = preds.groupBy("winner_nuance").count().agg({"count": "max"}).first()[0]
+        assert C.accuracy(preds) > largest / preds.count(), name
+
+
+def test_forecast_learns_from_earlier_years_only(spark):
+    # made-up stations: each elects one label in all years but the last, whose results must not matter
+    schema = "id_election string, id_brut_miom string, annee int, election_type string, tour int, code_commune string, winner_nuance string, "
+    names = ["inscrits", "nb_candidates", *CONTEXT, *BEHAVIOUR]
+    rng = random.Random(5)
+
+    def rows(last):
+        return [
+            (f"{year}_legi_t1", f"s{i}", year, "legi", 1, f"c{i // 7}", last[i] if year == 2024 else "ABC"[i % 3], *[float(i % 5)] * (2 + len(CONTEXT)),
+             *[float(ord((last[i] or "?")[0])) if year == 2024 else 1.0] * len(BEHAVIOUR))
+            for i in range(60) for year in (2017, 2020, 2022, 2024)
+        ]
+
+    make = lambda last: spark.createDataFrame(rows(last), schema + ", ".join(f"{n} double" for n in names))
+    first = {r.id_brut_miom: r for r in forecast_latest_year(make(["ABC"[i % 3] for i in range(60)])).collect()}
+    assert len(first) == 60 and sum(r.predicted == r.winner_nuance for r in first.values()) > 54
+    second = {r.id_brut_miom: r for r in forecast_latest_year(make([rng.choice(["A", "Z", None]) for _ in range(60)])).collect()}
+    assert {k: r.predicted for k, r in first.items()} == {k: r.predicted for k, r in second.items()}
+    alone = forecast_latest_year(make(["A"] * 60).where("annee = 2024")).collect()
+    assert len(alone) == 60 and {r.predicted for r in alone} == {None}
 
 
 def test_classification_report_exact(spark):
@@ -196,17 +252,26 @@ def test_forest_importances_sum_to_one(spark, prepared):
     assert [r.importance for r in rows] == sorted((r.importance for r in rows), reverse=True)
 
 
-def test_train_models_returns_forest_and_reports(spark, prepared, monkeypatch):
+def test_train_models_returns_forest_and_reports(spark, prepared, monkeypatch, tmp_path):
     small = {
         "random_forest": lambda train, feats: C.fit_random_forest(train, feats, trees=10),
         "logistic_regression": C.fit_logistic_regression,
     }
     monkeypatch.setattr(C, "FITTERS", small)
+    monkeypatch.setattr(C, "BOOSTING_STAGES", 3)
     classes = encode_labels(prepared)
     result = C.train_models(spark, prepared, stratified_folds(prepared), stratified_split(prepared), CLASSIFIER_FEATURES, classes)
-    assert result.scores.count() == 10
-    assert {r.model for r in result.summary.collect()} == set(small)
+    assert result.scores.count() == 15
+    assert {r.model for r in result.summary.collect()} == {*small, "gradient_boosting"}
     assert result.predictions.count() == 40
     assert {r.class_name for r in result.report.collect()} >= {"accuracy", "macro avg", "weighted avg"}
     assert result.importances.count() == 14
     assert result.forest is not None
+    rows = {(r.part, r.name, r.metric): r.value for r in C.training_report(result).collect()}
+    assert rows["hold_out", "accuracy", "accuracy"] == pytest.approx(C.accuracy(result.predictions))
+    assert sum(v for (part, _, _), v in rows.items() if part == "importance") == pytest.approx(1.0)
+    assert sum(v for (_, _, metric), v in rows.items() if metric == "support") == 40
+    store = ForestStore(spark, str(tmp_path))
+    store.keep(result.forest, CLASSIFIER_FEATURES, classes)
+    again = store.load().predict(prepared.join(result.predictions.select("id_brut_miom"), "id_brut_miom"))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, result.predictions.collect()))
