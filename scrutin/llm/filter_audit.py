@@ -4,6 +4,10 @@ The documents are read as a stream of files. State is kept for each text: the sm
 that has it, whose document is the original, while all others are copies. When a smaller id
 arrives, the counters take back the former original and count it as a copy. Counters hold
 documents per part and set of failed filters, which is all that any order of filters needs.
+
+The state of some hundred texts is kept together, as each call of a state function costs
+far more than a text. It takes about 50 bytes a text; where the executors' memory can't hold
+that, set the session's ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB store.
 """
 
 from __future__ import annotations
@@ -28,8 +32,7 @@ FILTERS = "ABCDE"  # short, repetitive, capitals, symbols, copy of a document wi
 COPY = 1 << FILTERS.index("E")
 SYMBOLS = b"#$%&*|"
 LAST = 2**63 - 1  # stands for a null id
-ROCKS = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+TEXTS = 200  # texts that share a state
 COUNTED = ["part", "failed", "good", "toxic"]
 
 
@@ -56,36 +59,39 @@ def judged(docs: DataFrame, text: str) -> DataFrame:
 def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of one text counted together, so that a common text sends few rows to its state.
 
-    Documents that a smaller id in the batch proves to be copies lose their id.
+    ``original`` tells whether no smaller id in the batch has the text; copies are counted without their ids.
     """
     for batch in batches:
         if batch.num_rows:
             ids, texts = batch.column("id").to_numpy(), batch.column("text_id").dictionary_encode().indices.to_numpy()
             least = np.full(texts.max() + 1, LAST)
             np.minimum.at(least, texts, ids)
-            table = pa.Table.from_batches([batch]).set_column(0, "id", pa.array(ids, mask=ids > least[texts]))
+            original = ids == least[texts]
+            table = pa.Table.from_batches([batch]).set_column(0, "id", pa.array(np.where(original, ids, 0))).append_column("original", pa.array(original))
             counts = table.group_by(table.column_names).aggregate([([], "count_all")]).rename_columns([*table.column_names, "n"])
             yield from counts.combine_chunks().to_batches()
 
 
 def changes(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of the counters that new documents with one text bring; its state is the smallest id and who has it."""
-    least, owners = state.get if state.exists else (None, [])
-    owners = [tuple(o) for o in owners]
+    """Changes of the counters that new documents bring; the state holds each text's documents with its smallest id."""
+    originals: dict[bytes, list[tuple]] = {}
+    for text, *own in state.get[0] if state.exists else ():
+        originals.setdefault(bytes(text), []).append(tuple(own))
     found = []
     for frame in frames:
-        for number, part, failed, good, toxic, n in zip(*(frame[c].tolist() for c in ("id", *COUNTED, "n"))):
-            own = (part, failed, good, toxic, n)
-            if number != number or number is None or (least is not None and number > least):
+        for number, text, known, *own in zip(*(frame[c].tolist() for c in ("id", "text_id", "original", *COUNTED, "n"))):
+            owners = originals.setdefault(text, [])
+            part, failed, good, toxic, n = own
+            if not known or (owners and number > owners[0][0]):
                 found.append((part, failed | COPY, good, toxic, n))
                 continue
-            if least is None or number < least:
-                for part, failed, good, toxic, n in owners:  # no longer the original
-                    found += [(part, failed, good, toxic, -n), (part, failed | COPY, good, toxic, n)]
-                least, owners = int(number), []
-            owners.append(own)
-            found.append(own)
-    state.update((least, owners))
+            if owners and number < owners[0][0]:
+                for _, *was, m in owners:  # no longer the original
+                    found += [(*was, -m), (was[0], was[1] | COPY, *was[2:], m)]
+                owners.clear()
+            owners.append((number, *own))
+            found.append(tuple(own))
+    state.update(([(text, *own) for text, owners in originals.items() for own in owners],))
     yield pd.DataFrame(found, columns=[*COUNTED, "n"])
 
 
@@ -114,17 +120,15 @@ def count_failures(
     rows = judged(docs, "text").join(known, "id", "left")
     flag = lambda c: F.coalesce(c, F.lit(False)).cast("int").alias(c)
     rows = rows.select(F.coalesce("id", F.lit(LAST)).alias("id"), "text_id", "part", "failed", flag("good"), flag("toxic"))
+    groups = -(-spark.read.parquet(path).count() // TEXTS) or 1
     fields = "part string, failed int, good int, toxic int, n long"
-    found = rows.mapInArrow(combined, f"id long, text_id binary, {fields}").groupBy("text_id")
-    state = f"least long, owners array<struct<{fields.replace(' ', ':').replace(',:', ',')}>>"
+    found = rows.mapInArrow(combined, f"id long, text_id binary, {fields.replace('n long', 'original boolean, n long')}")
+    found = found.withColumn("texts", F.pmod(F.xxhash64("text_id"), F.lit(groups))).groupBy("texts")
+    state = "originals array<struct<text_id:binary,id:bigint,part:string,failed:int,good:int,toxic:int,n:bigint>>"
     found = found.applyInPandasWithState(changes, fields, state, "append", GroupStateTimeout.NoTimeout)
-    folder, before = new_run_folder(spark, "filter-audit"), spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKS)  # keeps the state of all texts on disk
-    try:
-        sink = found.mapInArrow(summed, fields).writeStream.format("parquet").option("checkpointLocation", f"{folder}/progress")
-        sink.trigger(availableNow=True).start(f"{folder}/counters").awaitTermination()
-    finally:
-        spark.conf.set(PROVIDER, before)
+    folder = new_run_folder(spark, "filter-audit")
+    sink = found.mapInArrow(summed, fields).writeStream.format("parquet").option("checkpointLocation", f"{folder}/progress")
+    sink.trigger(availableNow=True).start(f"{folder}/counters").awaitTermination()
     counters = spark.read.schema(fields).parquet(f"{folder}/counters")
     return counters.groupBy(*COUNTED).agg(F.sum("n").alias("n")).where("n != 0")
 
