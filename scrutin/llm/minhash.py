@@ -1,14 +1,15 @@
 """Near-duplicates by MinHash with tensored banding, confirmed on whole shingle sets.
 
-An index of t tables needs t keys of several minhashes each. Here the keys are formed from
-two small collections of half keys: every half of the first collection is combined with
-every half of the second, so 2 * sqrt(t) halves serve t tables, and only their minhashes are
-computed. Two sets of similarity s share a table key with probability
-(1 - (1 - s**ROWS)**HALVES)**2: all but one in 90,000 at 0.8, and more above it.
-
-Equal sets are one node. In each table a node meets the smallest node that shares its key,
-which links a large family of near copies without listing its pairs; pairs that this leaves
-in different classes are compared afterwards, so no link that the tables find is lost.
+The index has many tables, each with a key of several minhashes. The keys are formed from
+two small collections of half keys: a half of the first collection is combined with the
+next MATES halves of the second, so only 2 * HALVES half keys are computed for
+HALVES * MATES tables. Of the pairs with similarity 0.8, all but 7 in a million share a
+table (by simulation; the full HALVES ** 2 combinations would leave 1 in a million).
+
+Equal sets are one node. In each table every node meets a few leaders, which links a large
+family of near copies without listing its pairs. Only nodes that this leaves outside a
+table's largest class are then compared with the table's nodes of other classes, so no link
+that the tables find is lost.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from scrutin.llm.components import connected_components
 from scrutin.llm.words import mix, windows, word_hashes
 
 ROWS = 2  # minhashes in a half key
-HALVES = 12  # half keys in each of the two collections: HALVES ** 2 tables
+HALVES = 14  # half keys in each of the two collections
+MATES = 3  # halves of the second collection that meet one of the first
+LEADERS = 4  # nodes of a table that all its nodes are compared with, beside the best connected one
 _rng = np.random.default_rng(13)
 FACTORS = _rng.integers(0, 2**63, 2 * HALVES * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -65,9 +68,10 @@ def sketches(docs: DataFrame, text: str, shingle: int) -> DataFrame:
 
 
 def table_keys(nodes: DataFrame) -> DataFrame:
-    """(node, key) for every table: each first half combined with each second half."""
-    firsts = nodes.select("node", F.explode("firsts").alias("first"), "seconds")
-    return firsts.select("node", "first", F.explode("seconds").alias("second")).select("node", F.xxhash64("first", "second").alias("key"))
+    """(node, key) for every table: each first half combined with MATES second halves."""
+    firsts = nodes.select("node", F.posexplode("firsts").alias("at", "first"), F.concat("seconds", "seconds").alias("seconds"))
+    mates = firsts.select("node", "first", F.explode(F.slice("seconds", F.col("at") + 1, F.lit(MATES))).alias("second"))
+    return mates.select("node", F.xxhash64("first", "second").alias("key"))
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -106,15 +110,18 @@ def classes_of(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def linked_nodes(docs: DataFrame, nodes: DataFrame, key: str, text: str, shingle: int, percent: int) -> DataFrame:
     """(a, b): links between nodes that join the same nodes into classes as all similar pairs would."""
     keys = table_keys(nodes)
-    shared = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = written(keys.join(written(shared, "shared-table-keys"), "key"), "table-members")
-    found = members.select("node").distinct()
+    found = written(members.groupBy("node").agg(F.sum("n").alias("met")), "table-nodes")
     sets = written(candidate_sets(docs, nodes.join(found, "node", "left_semi"), key, text, shingle), "candidate-sets")
-    # every node of a table meets its smallest and its largest one
-    stars = [members.select(F.least(c, "node").alias("a"), F.greatest(c, "node").alias("b")) for c in ("least", "most")]
-    links = written(similar(stars[0].unionByName(stars[1]).where("a < b").distinct(), sets, percent), "star-links")
+    # the node that meets most others is the likeliest centre of its family; the further leaders are any, but the same in all tables
+    ranks = [F.max_by("node", F.struct("met", "node")), *[F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(LEADERS)]]
+    leaders = members.drop("n").join(found, "node").groupBy("key").agg(F.array_distinct(F.array(*ranks)).alias("leaders"))
+    stars = members.join(leaders, "key").select("node", F.explode("leaders").alias("leader")).where("node != leader")
+    stars = stars.select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct()
+    links = written(similar(stars, sets, percent), "star-links")
     # tables that still hold several classes: nodes outside the table's largest class meet those of other classes
-    placed = members.select("key", "node").join(written(classes_of(found, links), "star-classes"), "node")
+    placed = members.select("key", "node").join(written(classes_of(found.select("node"), links), "star-classes"), "node")
     sizes = placed.groupBy("key", "root").agg(F.count("*").alias("n"))
     homes = sizes.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("home"), F.count("*").alias("classes"))
     mixed = written(placed.join(homes.where("classes > 1").drop("classes"), "key"), "mixed-tables")
