@@ -40,3 +40,14 @@ def test_scores_follow_the_natural_share_of_toxic_texts(spark):
     scores = fit_toxicity(docs, labels, F.lit(True)).score(docs.where("doc_id in (1, 3000, 20000)"), keep=["doc_id"])
     got = {r.doc_id: r.score for r in scores.collect()}
     assert abs(got[1] - 1 / 3) < 0.05 and abs(got[3000] - 1 / 3) < 0.05 and got[20000] < 0.01
+
+
+def test_clean_documents_stay_with_few_labels(spark):
+    rng = random.Random(9)
+    texts = [rng.choices(WORDS + [f"w{i}" for i in range(400)], k=120) for _ in range(200)]
+    for words in texts[::12]:
+        words[10:10] = rng.choices(RUDE, k=4)
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 12 == 0)) for i in range(0, 200, 2)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in fit_toxicity(docs, labels, F.lit(True)).score(docs, keep=["doc_id"]).collect()}
+    assert sum(scores[i] >= 0.5 for i in scores if i % 12) <= 4
