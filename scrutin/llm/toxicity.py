@@ -209,7 +209,7 @@ def fit_toxicity(
         return written(map_texts(rows.where(F.col("part") == part), "text", "evidence array<double>", compute, ["label"]), "toxicity-points")
 
     tasks = {part: (lambda part=part: points(part)) for part in range(PARTS)} | {"all": lambda: fit_evidence(without_part(pairs, None), least)}
-    done = run_concurrently(tasks)
+    done = run_concurrently(tasks, workers=2)  # each holds a model in its tasks
     evidence, found = done.pop("all"), reduce(DataFrame.unionByName, done.values())
     seen = {r["label"]: r["count"] for r in found.groupBy("label").count().collect()}
     if len(seen) < 2:
