@@ -213,6 +213,26 @@ def test_elbow_falls(spark, latest):
     assert inertia[4] < inertia[2]
 
 
+def test_joint_fits_are_as_good_as_separate_ones(spark, latest):
+    from pyspark.ml.clustering import KMeans
+
+    points = K.clustering_input(latest).cache()
+    best = K.fit_kmeans(points, [2, 3, 4], starts=5)
+    for k, found in best.items():
+        costs = [KMeans(featuresCol=K.VECTOR, k=k, seed=i, maxIter=300).fit(points).summary.trainingCost for i in range(3)]
+        assert found.centres.shape[0] == k
+        assert found.inertia <= min(costs) * (1 + 1e-6)
+    assert [r.inertia for r in K.kmeans_elbow(spark, points.limit(0), ks=[2, 3]).collect()] == [0.0, 0.0]
+    assert K.kmeans_clusters(points.limit(0)).count() == 0
+
+
+def test_equal_rows_fill_one_cluster(spark, latest):
+    one = K.clustering_input(latest).limit(1).cache()
+    same = one.unionByName(one).unionByName(one)
+    assert K.fit_kmeans(same, [3], starts=2)[3].inertia == pytest.approx(0.0)
+    assert {r.cluster for r in K.kmeans_clusters(same, k=3, starts=2).collect()} == {0}
+
+
 def test_pca_ratios_and_signs(spark, latest):
     points = K.clustering_input(latest)
     rows = K.pca_projection(points).collect()
