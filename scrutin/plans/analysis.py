@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from scrutin.functions.numeric import display_label
 from scrutin.operators.ranking import average_rank
 from scrutin.operators.relational import complete_cases, top_distinct, top_k, value_counts
+from scrutin.session import materialize
 
 KEY = ["id_election", "id_brut_miom"]
 
+FREQUENT_VALUES = 10_000  # values of a column, at most, whose ranks are broadcast
+
 # Voting behaviour measured at each station.
 BEHAVIOUR = [
     "taux_participation", "taux_abstention", "taux_exprimes_sur_votants", "winner_ratio_exprimes",
@@ -95,19 +98,32 @@ def pearson_matrix(latest: DataFrame) -> DataFrame:
     return correlation_matrix(complete, BEHAVIOUR, CONTEXT, "r")
 
 
-def rank_columns(df: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Replace each column by its average rank (ties share the mean of their positions).
+def rank_columns(df: DataFrame, key: Sequence[str], columns: Sequence[str], frequent: int = FREQUENT_VALUES) -> DataFrame:
+    """``key`` and the columns, each value replaced by its average rank (ties share the mean of their positions; NULL stays).
 
-    The columns are unpivoted to (column, value) pairs, ranked per column over
-    distinct values, joined back and pivoted to one row per key again.
+    Each different value is ranked once. A column with up to ``frequent`` of them finds its
+    ranks in a broadcast table. Of other columns, only values that hold less than one in
+    ``frequent`` rows are looked up by a shuffle, so no task gets a value that many rows share.
     """
     stacked = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in columns)
-    long = df.selectExpr(*[f"`{k}`" for k in key], f"stack({len(columns)}, {stacked}) as (_column, _value)")
-    values = long.groupBy("_column", "_value").agg(F.count(F.lit(1)).alias("_count"))
-    ranks = average_rank(values, ["_column"], "_value", "_count", output="_rank").drop("_count")
-    ranked = long.join(ranks, ["_column", "_value"], "inner")
-    wide = ranked.groupBy(*key).agg(*[F.max(F.when(F.col("_column") == c, F.col("_rank"))).alias(c) for c in columns])
-    return wide
+    values = df.selectExpr(f"stack({len(columns)}, {stacked}) as (_column, _value)").where("_value IS NOT NULL")
+    values = materialize(values.groupBy("_column", "_value").agg(F.count(F.lit(1)).alias("_count")))
+    ranks = materialize(average_rank(values, ["_column"], "_value", "_count", output="_rank"))
+    sizes = {r[0]: r[1:] for r in ranks.groupBy("_column").agg(F.count(F.lit(1)), F.sum("_count")).collect()}
+    out = df.select(*key, *[F.col(c).cast("double").alias(c) for c in columns])
+    for c in columns:
+        kinds, rows = sizes.get(c, (0, 0))
+        own = ranks.where(F.col("_column") == c).select(F.col("_value").alias(c), "_rank", "_count")
+        often = F.col("_count") * frequent >= (rows if kinds > frequent else 0)  # true for at most ``frequent`` values
+        out = out.join(F.broadcast(own.where(often).drop("_count")), c, "left")
+        if kinds > frequent:
+            # rows that have their rank match nothing here; a number of their own spreads them over the tasks
+            spread = F.when(F.col("_rank").isNull(), F.lit(0)).otherwise(1 + F.pmod(F.xxhash64(*key), F.lit(1_000_000)))
+            rare = own.where(~often).select(c, F.lit(0).cast("bigint").alias("_spread"), F.col("_rank").alias("_rare"))
+            out = out.withColumn("_spread", spread.cast("bigint")).join(rare, [c, "_spread"], "left")
+            out = out.withColumn("_rank", F.coalesce("_rank", "_rare")).drop("_spread", "_rare")
+        out = out.drop(c).withColumnRenamed("_rank", c)
+    return out.select(*key, *columns)
 
 
 def spearman_matrix(latest: DataFrame) -> DataFrame:

@@ -27,6 +27,17 @@ def test_spearman_on_average_ranks(spark):
     assert rho == pytest.approx(0.815789, abs=1e-6)
 
 
+def test_ranks_of_rare_and_frequent_values(spark):
+    import pandas as pd
+
+    rows = [(i, i % 7 if i % 3 else 1, -(i * i % 101) / 4 if i % 11 else None, 0.0 if i % 2 else -0.0) for i in range(400)]
+    df = spark.createDataFrame(rows, "id int, few int, many double, zero double")
+    want = pd.DataFrame(rows, columns=["id", "few", "many", "zero"]).set_index("id").rank().reset_index()
+    for frequent in (5, 40, 1000):  # most values looked up by a shuffle, some, none
+        got = rank_columns(df, ["id"], ["few", "many", "zero"], frequent).toPandas().sort_values("id", ignore_index=True)
+        pd.testing.assert_frame_equal(got, want, check_dtype=False)
+
+
 def test_linear_fit(spark):
     fit = _fit(_frame(spark), "x", "y").first()
     assert fit.slope == pytest.approx(7.5) and fit.intercept == pytest.approx(10.0)
