@@ -8,8 +8,9 @@ table (by simulation; the full HALVES ** 2 combinations would leave 1 in a milli
 
 Equal sets are one node. In each table every node meets a few leaders, which links a large
 family of near copies without listing its pairs. Only nodes that this leaves outside a
-table's largest class are then compared with the table's nodes of other classes, so no link
-that the tables find is lost.
+table's largest class then meet the table's nodes of other classes. Short parity sketches of
+the sets prove most of these pairs too different without reading the sets, and the others
+are compared whole, so no link that the tables find is lost.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrutin.llm.common import map_texts, text_blocks, written
@@ -28,6 +29,7 @@ ROWS = 2  # minhashes in a half key
 HALVES = 14  # half keys in each of the two collections
 MATES = 3  # halves of the second collection that meet one of the first
 LEADERS = 4  # nodes of a table that all its nodes are compared with, beside the best connected one
+PARITIES = 512  # bits of a parity sketch, a power of two
 _rng = np.random.default_rng(13)
 FACTORS = _rng.integers(0, 2**63, 2 * HALVES * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -38,6 +40,24 @@ def shingle_set(text: bytes | None, shingle: int) -> np.ndarray:
     return np.unique(windows(hashes, min(shingle, len(hashes)))) if len(hashes) else hashes
 
 
+def parity_sketch(values: np.ndarray) -> np.ndarray:
+    """PARITIES bits as longs: whether an odd number of the set's hashes falls into each of as many ranges.
+
+    Elements that two sets share cancel out, so the sketches of two sets differ in no more bits
+    than there are elements in only one of the sets.
+    """
+    at = values >> np.uint64(65 - PARITIES.bit_length())
+    return np.packbits((np.bincount(at.astype(np.int64), minlength=PARITIES) & 1).astype(np.uint8)).view(np.int64)
+
+
+def may_be_similar(a: str, b: str, percent: int) -> Column:
+    """False only for pairs of sets, columns (size, parities), whose Jaccard similarity is surely under ``percent`` / 100."""
+    a, b = F.col(a), F.col(b)
+    apart = sum(F.bit_count(a["parities"][i].bitwiseXOR(b["parities"][i])) for i in range(PARITIES // 64))
+    apart = F.greatest(apart, F.abs(a["size"] - b["size"]))
+    return (100 + percent) * apart <= (100 - percent) * (a["size"] + b["size"])
+
+
 def half_keys(sets: list[np.ndarray]) -> np.ndarray:
     """The half keys of each non-empty set, one row a set: the first HALVES belong to the first collection."""
     values, starts = np.concatenate(sets), np.cumsum([0] + [len(s) for s in sets[:-1]])
@@ -85,7 +105,7 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def candidate_sets(docs: DataFrame, nodes: DataFrame, key: str, text: str, shingle: int) -> DataFrame:
-    """(node, shingles) of ``nodes``, read again from the text of one document of each."""
+    """(node, shingles, sketch) of ``nodes``, read again from the text of one document of each."""
     wanted = nodes.select(F.col("first_key").alias("_wanted"), "set_id", "node")
     texts = docs.select(F.col(f"`{key}`").alias("_key"), F.col(f"`{text}`").alias("_text"))
     texts = texts.join(wanted.select("_wanted").distinct(), F.col("_key").eqNullSafe(F.col("_wanted")), "left_semi")
@@ -93,12 +113,13 @@ def candidate_sets(docs: DataFrame, nodes: DataFrame, key: str, text: str, shing
     def compute(batches: Iterator[list]) -> Iterator[list]:
         for texts in batches:
             sets = [shingle_set(t, shingle) for t in texts]
-            yield [[np.array([s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)]).tobytes() for s in sets], [s.view(np.int64) for s in sets]]
+            names = [np.array([s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)]).tobytes() for s in sets]
+            yield [names, [s.view(np.int64) for s in sets], [{"size": len(s), "parities": parity_sketch(s)} for s in sets]]
 
-    found = map_texts(texts, "_text", "set_id binary, shingles array<long>", compute)
+    found = map_texts(texts, "_text", "set_id binary, shingles array<long>, sketch struct<size:bigint,parities:array<bigint>>", compute)
     same = found["_key"].eqNullSafe(wanted["_wanted"]) & (found["set_id"] == wanted["set_id"])
     # several rows may have one key; any of those with the set will do
-    return found.join(wanted, same).select("node", "shingles").dropDuplicates(["node"])
+    return found.join(wanted, same).select("node", "shingles", "sketch").dropDuplicates(["node"])
 
 
 def classes_of(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -121,13 +142,14 @@ def linked_nodes(docs: DataFrame, nodes: DataFrame, key: str, text: str, shingle
     stars = stars.select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct()
     links = written(similar(stars, sets, percent), "star-links")
     # tables that still hold several classes: nodes outside the table's largest class meet those of other classes
-    placed = members.select("key", "node").join(written(classes_of(found.select("node"), links), "star-classes"), "node")
+    classes = written(classes_of(sets.select("node", "sketch"), links), "star-classes")
+    placed = members.select("key", "node").join(classes, "node")
     sizes = placed.groupBy("key", "root").agg(F.count("*").alias("n"))
     homes = sizes.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("home"), F.count("*").alias("classes"))
     mixed = written(placed.join(homes.where("classes > 1").drop("classes"), "key"), "mixed-tables")
-    guests = mixed.where("root != home").select("key", F.col("node").alias("guest"), F.col("root").alias("guest_root"))
-    met = guests.join(mixed.select("key", "node", "root"), "key").where("root != guest_root")
-    rest = met.select(F.least("guest", "node").alias("a"), F.greatest("guest", "node").alias("b")).distinct()
+    guests = mixed.where("root != home").select("key", *[F.col(c).alias(f"guest_{c}") for c in ("node", "root", "sketch")])
+    met = guests.join(mixed.drop("home"), "key").where((F.col("root") != F.col("guest_root")) & may_be_similar("sketch", "guest_sketch", percent))
+    rest = met.select(F.least("guest_node", "node").alias("a"), F.greatest("guest_node", "node").alias("b")).distinct()
     return links.unionByName(similar(rest, sets, percent))
 
 

@@ -1,7 +1,9 @@
 import random
 import re
 
-from scrutin.llm.minhash import near_duplicates
+import numpy as np
+
+from scrutin.llm.minhash import may_be_similar, near_duplicates, parity_sketch
 
 
 def plain_set(text, shingle):
@@ -47,5 +49,20 @@ def test_classes_match_all_pairs(spark):
         assert got == sorted((row for row in plain_classes(rows, shingle)), key=lambda r: f"Row(doc_id={r[0]}, n_shingles={r[1]}, component={r[2]})")
 
 
+def test_sketches_rule_out_only_pairs_under_the_limit(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for size in (1, 2, 30, 400, 5000):
+        for share in (0.0, 0.02, 0.1, 0.12, 0.2, 0.5):
+            a = np.unique(rng.integers(0, 2**64, size, np.uint64))
+            b = np.unique(np.append(a[int(size * share) :], rng.integers(0, 2**64, int(size * share), np.uint64)))
+            both = len(np.intersect1d(a, b))
+            rows.append((100 * both >= 80 * (len(a) + len(b) - both), both / len(a), *[(len(s), parity_sketch(s).tolist()) for s in (a, b)]))
+    sketch = "struct<size:bigint,parities:array<bigint>>"
+    got = spark.createDataFrame(rows, f"similar boolean, share double, a {sketch}, b {sketch}").withColumn("may", may_be_similar("a", "b", 80))
+    assert got.where("similar and not may").count() == 0
+    assert got.where("share <= 0.8 and a.size in (30, 400) and may").count() == 0
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
