@@ -101,10 +101,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one row of each near-duplicate class: that with the smallest ``key`` (any one of repeated rows)."""
-    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    rows = written(fingerprints(numbered.select(F.col(key).alias("_key"), "_row", text), text, shingle), "fingerprints")
+    row = "_row"
+    while row.lower() in map(str.lower, docs.columns):  # any column of this name stays as it is
+        row += "_"
+    numbered = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    rows = numbered.select(F.col(key).alias("_key"), F.col(row).alias("_row"), F.col(text).alias("_text"))
+    rows = written(fingerprints(rows, "_text", shingle), "fingerprints")
     classes = fingerprint_classes(rows, "_key", max_bits)
     members = rows.join(classes, "fingerprint").select("root", F.struct(F.col("_key").isNull(), "_key", "_row").alias("place"))
     stays = members.groupBy("root").agg(F.min("place").alias("stays")).select("stays._row")
     copies = rows.select("_row").join(written(stays, "class-members-kept"), "_row", "left_anti")
-    return numbered.join(written(copies, "duplicate-rows"), "_row", "left_anti").drop("_row")
+    return numbered.join(written(copies.withColumnRenamed("_row", row), "duplicate-rows"), row, "left_anti").select(docs.columns)

@@ -3,7 +3,7 @@ import re
 
 import xxhash
 
-from scrutin.llm.simhash import close_pairs, near_duplicates, simhash
+from scrutin.llm.simhash import close_pairs, drop_near_duplicates, near_duplicates, simhash
 
 
 def plain_simhash(text):
@@ -68,3 +68,11 @@ def test_empty_table(spark):
 def test_long_text_is_hashed_in_blocks():
     text = " ".join(str(i % 977) for i in range(70_000))
     assert simhash(text.encode()) == plain_simhash(text)
+
+
+def test_kept_rows_keep_all_columns(spark):
+    rows = [(1, "one two three four", 10, "a"), (2, "one two three four", 20, "b"), (3, "quite another text here", 30, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row long, _key string")
+    left = drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect())) == [rows[0], rows[2]]
