@@ -26,10 +26,14 @@ def list_elections(general: DataFrame, n: int = 30) -> DataFrame:
 def duplicate_turnout_keys(general: DataFrame) -> DataFrame:
     """Turnout keys delivered more than once, with their row count and number of distinct versions.
 
-    Identical rows collapse in a first aggregate over the whole row (NULLs
-    compare equal when grouping), which then feeds a per-key count.
+    Keys are counted first, from the key columns alone, so that only rows of repeated
+    keys are compared as a whole. There, identical rows collapse in an aggregate over all
+    columns (NULLs compare equal), which then feeds a per-key count.
     """
-    versions = general.groupBy(*general.columns).agg(F.count(F.lit(1)).alias("_n"))
+    counted = general.groupBy(*CONTEST).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    repeated = counted.select(*[F.col(c).alias(f"_{c}") for c in CONTEST])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in CONTEST]
+    versions = general.join(repeated, same, "left_semi").groupBy(*general.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_key = versions.groupBy(*CONTEST).agg(
         F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("versions")
     )
