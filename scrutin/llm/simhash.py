@@ -74,7 +74,8 @@ def close_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     # a key without one bit joins fingerprints that differ there; whole segments join all that agree
     ones = indexed.where(bit == F.col("k.bit")).select(*fields, F.col("fingerprint").alias("a"))
     zeros = indexed.where(bit == 0).select(*fields, F.col("fingerprint").alias("b"))
-    near = ones.join(zeros, ["n", "rest"]).where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
+    # Spark sizes both sides as if each fingerprint still had one row, and would broadcast one of them
+    near = ones.join(zeros.hint("merge"), ["n", "rest"]).where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
     return near.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 

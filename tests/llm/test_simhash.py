@@ -76,3 +76,9 @@ def test_kept_rows_keep_all_columns(spark):
     left = drop_near_duplicates(docs)
     assert left.columns == docs.columns
     assert sorted(map(tuple, left.collect())) == [rows[0], rows[2]]
+
+
+def test_indexed_fingerprints_are_never_broadcast(spark):
+    """Each fingerprint has over a hundred keys, so even a small table of them is large once indexed."""
+    plan = close_pairs(spark.range(100).selectExpr("xxhash64(id) as fingerprint"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
