@@ -5,10 +5,10 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from scrutin.ml.classify import predict
+from scrutin.ml.forest import Forest
 from scrutin.sources.store import VersionedTable
 
 
@@ -16,7 +16,7 @@ from scrutin.sources.store import VersionedTable
 class KeptForest:
     """A forest that can predict rows with its feature columns."""
 
-    forest: RandomForestClassificationModel
+    forest: Forest
     features: list[str]
     classes: DataFrame
 
@@ -31,7 +31,7 @@ class ForestStore:
         self.spark, self.root = spark, root.rstrip("/")
         self.current = VersionedTable(spark, f"{self.root}/current")
 
-    def keep(self, forest: RandomForestClassificationModel, features: list[str], classes: DataFrame) -> None:
+    def keep(self, forest: Forest, features: list[str], classes: DataFrame) -> None:
         folder = f"{self.root}/forests/{uuid.uuid4().hex}"
         forest.save(f"{folder}/forest")
         classes.write.parquet(f"{folder}/classes")
@@ -39,4 +39,4 @@ class ForestStore:
 
     def load(self) -> KeptForest:
         folder, features = self.current.read().first()
-        return KeptForest(RandomForestClassificationModel.load(f"{folder}/forest"), features, self.spark.read.parquet(f"{folder}/classes"))
+        return KeptForest(Forest.load(self.spark, f"{folder}/forest"), features, self.spark.read.parquet(f"{folder}/classes"))
