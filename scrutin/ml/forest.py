@@ -22,6 +22,7 @@ from scrutin.session import write_step
 
 BINS = 32
 BRANCH_ROWS = 100_000  # a node with at most this many drawn rows is finished in one group
+EDGE_ROWS = 10_000  # MLlib's forests also place their bins by about as many rows
 BLOCK = 200_000  # rows handled at a time in a task
 FILE_ROWS = 10_000  # every row is read once a tree, so even small tables are worth spreading
 NO_GAIN = 1e-9
@@ -144,6 +145,14 @@ def _by_node(nodes: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), *map(pack, values.values())], names=["node", *values])
 
 
+def bin_edges(rows: DataFrame, columns: Sequence[str]) -> list[np.ndarray]:
+    """Upper limits of each feature's bins: quantiles of the ``EDGE_ROWS`` rows with the smallest hash ``id``."""
+    chosen = rows.select("id", *[F.col(c).cast("double").alias(f"_f{i}") for i, c in enumerate(columns)]).orderBy("id").limit(EDGE_ROWS).toArrow()
+    values = [chosen.column(f"_f{i}").drop_null().to_numpy() for i in range(len(columns))]
+    limits = np.arange(1, BINS) / BINS
+    return [np.unique(np.quantile(v, limits, method="inverted_cdf")) if len(v) else v for v in values]
+
+
 def binned(rows: DataFrame, columns: Sequence[str], edges: Sequence[np.ndarray], keep: Sequence[str]) -> DataFrame:
     """``keep`` columns of ``rows`` and ``bins``, one byte per feature, stored."""
 
@@ -247,13 +256,13 @@ def _best_splits(state: DataFrame, top: Nodes, roots: dict[int, list[int]], samp
 def fit_forest(rows: DataFrame, columns: Sequence[str], trees: int, depth: int, seed: int, branch_rows: int = BRANCH_ROWS) -> Forest:
     """Fit ``trees`` trees on numeric ``columns`` and a ``label`` from 0 on; each split picks from a square root of the features.
 
-    A row's draws depend on its values, not on its place, so a task that runs again draws the same.
+    Every row is learned from. Equal rows and seeds give equal forests, however the rows are spread.
     """
     spark, columns, width = rows.sparkSession, list(columns), len(columns)
     rows = write_step(rows.select(F.xxhash64(*rows.columns).alias("id"), F.col("label").cast("int").alias("label"), *columns))
     total, last = rows.agg(F.count("*"), F.max("label")).first()
     classes = (last or 0) + 1
-    edges = [np.unique(x) for x in rows.approxQuantile(columns, [i / BINS for i in range(1, BINS)], 1e-3)]
+    edges = bin_edges(rows, columns)
     state = binned(rows.repartition(max(1, total // FILE_ROWS), "id"), columns, edges, ["id", "label"])
     features, cuts, lefts, level, tree_of = ([0] * trees, [0] * trees, [-1] * trees, [0] * trees, list(range(trees)))
     top = lambda: Nodes(np.array(features), np.array(cuts), np.array(lefts))

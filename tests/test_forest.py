@@ -37,7 +37,7 @@ def test_large_nodes_split_by_sums_as_well_as_in_one_group(rows, tmp_path, spark
 
 
 def test_a_repeat_gives_the_same_forest(rows):
-    first, second = (fit_forest(r, COLUMNS, trees=3, depth=30, seed=1, branch_rows=400) for r in (rows, rows))
+    first, second = (fit_forest(r, COLUMNS, trees=3, depth=30, seed=1, branch_rows=400) for r in (rows, rows.repartition(7, "noise")))
     assert first.importances == pytest.approx(second.importances)
     assert sorted(first.predict(rows, ["id"]).collect()) == sorted(second.predict(rows, ["id"]).collect())
 
