@@ -13,6 +13,7 @@ from pyspark.sql import Row
 from scrutin import jobs
 from scrutin.ml import classify as C
 from scrutin.ml import cluster as K
+from scrutin.ml import boosting
 from scrutin.ml.boosting import fit_boosted_trees
 from scrutin.ml.features import (
     CLASSIFIER_FEATURES,
@@ -27,6 +28,7 @@ from scrutin.ml.features import (
 from scrutin.ml.forecast import forecast_latest_year
 from scrutin.ml.model_store import ForestStore
 from scrutin.plans.analysis import BEHAVIOUR, CONTEXT
+from scrutin.session import write_step
 
 BLOBS = {"AAA": 0.0, "BBB": 10.0, "CCC": 20.0, "DDD": 30.0}
 
@@ -139,6 +141,18 @@ def test_boosting_stage_matches_plain_trees(spark):
         assert model.stages[0].leaves[m, 1, 1] == pytest.approx(leaf)
 
 
+def test_boosting_deals_rows_to_all_cores(spark, monkeypatch):
+    """Rows that come in one partition are learned from in several tasks; an odd number of features is counted whole."""
+    kept = []
+    monkeypatch.setattr(boosting, "write_step", lambda df: kept.append(df.rdd.getNumPartitions()) or write_step(df))
+    monkeypatch.setattr(boosting, "LEAST_ROWS", 100)
+    rows = spark.range(0, 400, 1, 1).selectExpr("0.0 x", "0.0 y", "cast(id % 10 as double) z", "cast(id % 10 > 6 as double) label", "-1 held")
+    model = boosting.fit_boosted_trees(rows, ["x", "y", "z"], "held", stages=1, depth=1)
+    assert kept == [min(4, spark.sparkContext.defaultParallelism)] and kept[0] > 1
+    assert model.stages[0].features[0][0, 1, 0] == 2
+    assert model.edges[2][model.stages[0].cuts[0][0, 1, 0]] == 6
+
+
 def test_models_beat_the_largest_class_on_election_rows(spark, sf001, monkeypatch):
     monkeypatch.setattr(C, "BOOSTING_STAGES", 15)
     rows = jobs.prepare_features(spark, sf001)
