@@ -1,6 +1,9 @@
 """Physical plans: filters reach the scan, columns are pruned, no Python runs per row."""
 
 from scrutin import jobs
+from scrutin.plans import staging as S
+from scrutin.schemas import TURNOUT_COUNTS
+from scrutin.sources.readers import RawSources
 
 
 def _plan(df) -> str:
@@ -28,3 +31,28 @@ def test_contest_window_is_partitioned(spark, sf001):
     plan = jobs.mart_winner(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Window [row_number()" in plan
     assert "hashpartitioning(election_id" in plan or "hashpartitioning(bureau_id" in plan
+
+
+def test_wide_rows_are_scoped_without_a_shuffle(spark, tmp_path):
+    """Few stations with many turnout rows: candidates meet the stored stations, not the rows."""
+    # made-up deliveries: ten stations, random counts
+    turnout = spark.range(20_000).selectExpr(
+        "'2022_legi_t1' id_election", "concat('69123_', id % 10) id_brut_miom", "'69' code_departement", "'69123' code_commune",
+        "'Lyon' libelle_commune", *[f"cast(rand({i}) * 1e9 as int) {c}" for i, c in enumerate(TURNOUT_COUNTS)],
+    )
+    candidates = spark.range(20_000).selectExpr("concat('69123_', id % 20) id_brut_miom", "'69' code_departement", "uuid() nom")
+    sources = RawSources(f"{tmp_path}/turnout", f"{tmp_path}/candidates")
+    turnout.write.parquet(sources.turnout)
+    candidates.write.parquet(sources.candidates)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    try:
+        staged = [
+            S.quick_import(spark, sources)["stg_candidats_results"],
+        ]
+        for rows in staged:
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+            assert rows.count() == 10_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
