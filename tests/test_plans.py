@@ -3,6 +3,7 @@
 from scrutin import jobs
 from scrutin.plans import staging as S
 from scrutin.schemas import TURNOUT_COUNTS
+from scrutin.session import write_step
 from scrutin.sources.readers import RawSources
 
 
@@ -49,6 +50,7 @@ def test_wide_rows_are_scoped_without_a_shuffle(spark, tmp_path):
     try:
         staged = [
             S.quick_import(spark, sources)["stg_candidats_results"],
+            S.stage_all(spark, sources, keep_keys=write_step).candidates,
         ]
         for rows in staged:
             plan = rows._jdf.queryExecution().executedPlan().toString()
