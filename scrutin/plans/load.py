@@ -18,7 +18,7 @@ from scrutin.plans import marts as M
 from scrutin.plans.staging import Scope, StagedSources, jobseeker_count_quarantine, read_sources, stage_all
 from scrutin.plans.warehouse import Warehouse, build_batch
 from scrutin.schemas import WAREHOUSE_TABLES
-from scrutin.session import materialize, run_concurrently
+from scrutin.session import materialize, run_concurrently, write_step
 from scrutin.sources.readers import RawSources
 from scrutin.sources.store import VersionedTable, WarehouseStore
 
@@ -61,7 +61,7 @@ def load_warehouse(
     spark: SparkSession, sources: RawSources, store: WarehouseStore, scope: Scope = Scope()
 ) -> LoadResult:
     """Stage the given sources and publish the next warehouse snapshot, all or nothing."""
-    staged, staged_rows = write_staging(spark, store, stage_all(spark, sources, scope))
+    staged, staged_rows = write_staging(spark, store, stage_all(spark, sources, scope, keep_keys=write_step))
     if sources.jobseekers:
         raw = read_sources(spark, sources)
         store.quarantine("demandeurs_emploi").write(
