@@ -7,6 +7,7 @@ class of four rows inside a blob, and unlabelled rows.
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import Row
 
@@ -153,6 +154,19 @@ def test_boosting_deals_rows_to_all_cores(spark, monkeypatch):
     assert model.edges[2][model.stages[0].cuts[0][0, 1, 0]] == 6
 
 
+def test_rows_reach_the_leaves_of_all_trees_at_once():
+    """Trees of two models and three classes against walking down from the root, row by row."""
+    draw = np.random.default_rng(3)
+    stage = boosting.Stage([draw.integers(0, 4, (2, 3, 1 << i)) for i in range(3)], [draw.integers(0, 32, (2, 3, 1 << i)) for i in range(3)], draw.random((2, 3, 8)))
+    bins, margins = draw.integers(0, 32, (4, 50)).astype(np.uint8), np.zeros((2, 3, 50))
+    stage.add_to(margins, bins)
+    for m, c, row in np.ndindex(margins.shape):
+        node = 0
+        for feature, cut in zip(stage.features, stage.cuts):
+            node = 2 * node + int(bins[feature[m, c, node], row] > cut[m, c, node])
+        assert margins[m, c, row] == stage.leaves[m, c, node]
+
+
 def test_models_beat_the_largest_class_on_election_rows(spark, sf001, monkeypatch):
     monkeypatch.setattr(C, "BOOSTING_STAGES", 15)
     rows = jobs.prepare_features(spark, sf001)
@@ -257,8 +271,6 @@ def test_pca_ratios_and_signs(spark, latest):
 
 
 def test_pca_matches_numpy(spark, latest):
-    import numpy as np
-
     points = K.clustering_input(latest).cache()
     got = {(r.id_brut_miom): (r.pc1, r.pc2, r.ratio1, r.ratio2) for r in K.pca_projection(points).collect()}
     zcols = [f"z_{f}" for f in CLUSTER_FEATURES]
