@@ -154,6 +154,20 @@ def test_boosting_deals_rows_to_all_cores(spark, monkeypatch):
     assert model.edges[2][model.stages[0].cuts[0][0, 1, 0]] == 6
 
 
+def test_boosting_writes_its_rows_once(spark, monkeypatch):
+    """However many stages pass over them; margins kept on the way give the same trees, and nothing stays in memory."""
+    written, fits, held = [], [], spark.sparkContext._jsc.getPersistentRDDs().size()
+    monkeypatch.setattr(boosting, "write_step", lambda df: written.append(df) or write_step(df))
+    rows = spark.range(0, 400, 1, 2).selectExpr("cast(id % 10 as double) x", "cast(id % 7 as double) y", "cast(id % 10 + id % 7 > 7 as double) label", "-1 held")
+    for stages_between in (1, 50):
+        monkeypatch.setattr(boosting, "REFRESH", stages_between)
+        fits.append(fit_boosted_trees(rows, ["x", "y"], "held", stages=4, depth=2).stages)
+    assert len(written) == 2
+    for one, other in zip(*fits, strict=True):
+        assert np.allclose(one.leaves, other.leaves)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == held
+
+
 def test_rows_reach_the_leaves_of_all_trees_at_once():
     """Trees of two models and three classes against walking down from the root, row by row."""
     draw = np.random.default_rng(3)
